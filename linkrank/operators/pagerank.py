@@ -45,6 +45,8 @@ RESET = 0.15
 DAMPING = 0.85
 ITERATIONS = 10
 
+RANK_SCHEMA = "page STRING, rank DOUBLE"
+
 # Never split sources with fewer edges than this, whatever the average.
 MIN_HOT_EDGES = 100_000
 
@@ -142,7 +144,9 @@ class RankGraph:
     def joined(self, ranks: DataFrame) -> DataFrame:
         """Each edge with its source's current rank; sources without a rank drop out."""
         r = ranks.select(F.col("page").alias("src"), "rank")
-        out = self.cold.join(r, "src", "inner")
+        # Both sides are bucketed alike, so a merge join reads them in place;
+        # a broadcast would collect the ranks, which grow with the graph.
+        out = self.cold.hint("merge").join(r, "src", "inner")
         if self.hot is not None:
             hot_ranks = r.join(F.broadcast(self.hot_sources), "src", "left_semi")
             out = out.unionByName(self.hot.join(F.broadcast(hot_ranks), "src", "inner"))
@@ -203,7 +207,7 @@ def rank_rounds(
         ranks, _ = graph.tables.write(graph.initial_ranks(), "ranks_0", "page")
         for k in range(1, iterations + 1):
             ranks, path = graph.tables.write(rank_round(graph, ranks, reset, damping), f"ranks_{k}", "page")
-            yield k, spark.read.parquet(path)
+            yield k, spark.read.schema(RANK_SCHEMA).parquet(path)
     finally:
         graph.release()
 
