@@ -63,26 +63,37 @@ def graph_stats(lines: DataFrame, value: str = "value") -> DataFrame:
     ``lines`` read, ``kept_lines`` usable as edges, ``distinct_edges``,
     ``sources``, ``targets``, ``vertices`` (strings that are a source or a
     target) and ``self_loops`` (distinct pairs with src = dst).
+
+    Three independent aggregations, each with one partially aggregated
+    shuffle: line counts; distinct pairs; and one row per vertex string
+    recording whether it is a source and whether it is a target, which gives
+    sources, targets and vertices together.
     """
     counts = lines.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(is_edge_line(F.col(value))).cast("bigint").alias("kept_lines"),
     )
-    d = distinct_edges(parse_edges(lines, "drop", value))
-    pair_counts = d.agg(
+    edges = parse_edges(lines, "drop", value)
+    pairs = distinct_edges(edges).agg(
         F.count(F.lit(1)).alias("distinct_edges"),
         F.count_if(F.col("src") == F.col("dst")).cast("bigint").alias("self_loops"),
     )
-    sources = d.select("src").distinct().agg(F.count(F.lit(1)).alias("sources"))
-    targets = d.select("dst").distinct().agg(F.count(F.lit(1)).alias("targets"))
-    vertices = (
-        d.select(F.col("src").alias("v"))
-        .union(d.select(F.col("dst").alias("v")))
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("vertices"))
+    roles = edges.select(
+        F.explode(F.array(F.struct(F.col("src").alias("v"), F.lit(1).alias("s"), F.lit(0).alias("t")),
+                          F.struct(F.col("dst").alias("v"), F.lit(0).alias("s"), F.lit(1).alias("t")))).alias("r")
+    ).select("r.*")
+    per_vertex = roles.groupBy("v").agg(F.max("s").alias("s"), F.max("t").alias("t"))
+    vertices = per_vertex.agg(
+        F.sum("s").cast("bigint").alias("sources"),
+        F.sum("t").cast("bigint").alias("targets"),
+        F.count(F.lit(1)).alias("vertices"),
+    ).select(
+        F.coalesce("sources", F.lit(0)).cast("bigint").alias("sources"),
+        F.coalesce("targets", F.lit(0)).cast("bigint").alias("targets"),
+        "vertices",
     )
     # Every operand is a single row, so the cross joins are of one row each.
-    out = counts.crossJoin(pair_counts).crossJoin(sources).crossJoin(targets).crossJoin(vertices)
+    out = counts.crossJoin(pairs).crossJoin(vertices)
     return out.select("lines", "kept_lines", "distinct_edges", "sources", "targets", "vertices", "self_loops")
 
 

@@ -51,20 +51,30 @@ RANK_SCHEMA = "page STRING, rank DOUBLE"
 MIN_HOT_EDGES = 100_000
 
 
-def link_graph_table(edges: DataFrame) -> DataFrame:
-    """``(src, dst, out_degree)``: each distinct edge with its source's out-degree."""
+def link_graph_table(edges: DataFrame, by_source: bool = False) -> DataFrame:
+    """``(src, dst, out_degree)``: each distinct edge with its source's out-degree.
+
+    With ``by_source`` the degree join is a shuffled merge join, so the rows
+    come out hash-partitioned by ``src``: writing them bucketed by ``src``
+    then gives one file per bucket rather than one per task and bucket.  A
+    source with very many edges is split by adaptive skew-join handling.
+    """
     d = edges.select("src", "dst").distinct()
     deg = d.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    if by_source:
+        deg = deg.hint("shuffle_merge")
     return d.join(deg, "src").select("src", "dst", "out_degree")
 
 
 class _Tables:
     """Bucketed tables written under one scratch folder and dropped together."""
 
-    def __init__(self, spark: SparkSession, base: str, buckets: int) -> None:
+    def __init__(self, spark: SparkSession, base: str, buckets: int, owned: bool = False) -> None:
         self.spark, self.base, self.buckets = spark, base.rstrip("/"), buckets
+        self.owned = owned
         self.tag = uuid.uuid4().hex[:12]
         self.names: list[str] = []
+        self.paths: list[str] = []
 
     def write(self, df: DataFrame, part: str, key: str | None) -> tuple[DataFrame, str]:
         """Write ``df`` (bucketed by ``key`` when given) and read it back."""
@@ -75,8 +85,24 @@ class _Tables:
             w = w.bucketBy(self.buckets, key)
         w.format("parquet").saveAsTable(name)
         self.names.append(name)
+        self.paths.append(path)
         return self.spark.table(name), path
 
+    def remove_files(self, keep: set[str]) -> None:
+        """Delete the folders this run wrote, except ``keep``.
+
+        Only done when the base folder is a fresh scratch folder of this run;
+        under a caller's location the files are left alone.
+        """
+        if not self.owned:
+            return
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            if path not in keep:
+                p = jvm.org.apache.hadoop.fs.Path(path)
+                p.getFileSystem(conf).delete(p, True)
+
     def drop(self) -> None:
         # External tables: dropping removes the catalog entry, the files stay
         # in the scratch folder like checkpoint files.
@@ -120,8 +146,8 @@ class RankGraph:
         """
         spark = edges.sparkSession
         p = partitions or shuffle_partitions(spark)
-        tables = _Tables(spark, location or scratch_path(spark, "pagerank"), p)
-        table, _ = tables.write(link_graph_table(edges), "graph", "src")
+        tables = _Tables(spark, location or scratch_path(spark, "pagerank"), p, owned=location is None)
+        table, _ = tables.write(link_graph_table(edges, by_source=True), "graph", "src")
         n_edges = table.count()
         threshold = hot_source_edges or max(MIN_HOT_EDGES, math.ceil(n_edges / p))
         is_hot = F.col("out_degree") >= threshold
@@ -194,22 +220,30 @@ def rank_rounds(
     partitions: int | None = None,
     hot_source_edges: int | None = None,
     location: str | None = None,
+    keep_rounds: str = "all",
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield ``(k, r_k)`` for ``k = 1 .. iterations``.
 
     Every round is one job that writes its ranks as a table bucketed by
     page; the yielded frame reads those files, so it stays valid after the
-    generator finishes and never recomputes earlier rounds.
+    generator finishes and never recomputes earlier rounds.  When the run
+    writes to its own scratch folder, the graph and the rounds are deleted
+    at the end except the yielded rounds (``keep_rounds="all"``) or only the
+    last yielded one (``"last"``).
     """
     graph = RankGraph.build(edges, partitions, hot_source_edges, location)
     spark = edges.sparkSession
+    kept: set[str] = set()
     try:
         ranks, _ = graph.tables.write(graph.initial_ranks(), "ranks_0", "page")
         for k in range(1, iterations + 1):
             ranks, path = graph.tables.write(rank_round(graph, ranks, reset, damping), f"ranks_{k}", "page")
+            # Decided before yielding: a caller may stop at any round.
+            kept = {path} if keep_rounds == "last" else kept | {path}
             yield k, spark.read.schema(RANK_SCHEMA).parquet(path)
     finally:
         graph.release()
+        graph.tables.remove_files(kept)
 
 
 def pagerank(
@@ -223,7 +257,7 @@ def pagerank(
 ) -> DataFrame:
     """``(page, rank)`` after ``iterations`` rounds over the distinct edges of ``edges``."""
     ranks = None
-    for _, ranks in rank_rounds(edges, iterations, reset, damping, partitions, hot_source_edges, location):
+    for _, ranks in rank_rounds(edges, iterations, reset, damping, partitions, hot_source_edges, location, "last"):
         pass
     if ranks is None:
         return rank_init(edges).where(F.lit(False)) if iterations > 0 else rank_init(edges)
@@ -269,7 +303,7 @@ def pagerank_until_converged(
     """
     previous = None
     final_k, final = 0, None
-    rounds = rank_rounds(edges, max_iterations, reset, damping)
+    rounds = rank_rounds(edges, max_iterations, reset, damping, keep_rounds="last")
     try:
         for k, ranks in rounds:
             if previous is None:

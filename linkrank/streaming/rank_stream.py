@@ -90,14 +90,16 @@ def filtered_rank_stream(
     input_format: str = "tuple",
     threshold: float = 0.5,
     compare: str = "numeric",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming ``(page, rank_text)`` records of ``folder`` above the threshold.
 
     Malformed lines are dropped; a stream must not die on one bad line.
+    ``max_files_per_trigger`` bounds each micro-batch after a backlog.
     """
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"input_format must be one of {INPUT_FORMATS}, got {input_format!r}")
-    lines = line_stream(spark, folder)
+    lines = line_stream(spark, folder, max_files_per_trigger)
     records = parse_rank_tuples(lines, "drop") if input_format == "tuple" else parse_rank_tsv(lines, "drop")
     return keep_ranks_above(records, threshold, compare)
 
@@ -113,15 +115,23 @@ def stream_rank_filter(
     compare: str = "numeric",
     trigger: str | None = None,
     trim: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Watch ``folder``, keep ranks above ``threshold``, append to ``out``."""
-    records = filtered_rank_stream(spark, folder, input_format, threshold, compare)
+    records = filtered_rank_stream(spark, folder, input_format, threshold, compare, max_files_per_trigger)
     return append_delimited(records, out, checkpoint, sep, trigger, trim=trim)
 
 
-def stream_relay(spark: SparkSession, folder: str, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+def stream_relay(
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
     """Relay the lines arriving in ``folder`` unchanged into CSV files."""
-    return relay_to_csv(line_stream(spark, folder), out, checkpoint, trigger)
+    return relay_to_csv(line_stream(spark, folder, max_files_per_trigger), out, checkpoint, trigger)
 
 
 def ranks_to_relay(

@@ -1,5 +1,6 @@
 """The PageRank variant: small graphs with exact values, properties, variants."""
 
+import os
 import random
 
 import pytest
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkrank.operators import pagerank as G
+from linkrank.session import checkpoint_dir
 
 
 def ranks_of(spark, edges, iterations=10, **kw):
@@ -160,3 +162,24 @@ def test_graph_tables_leave_the_catalog(spark):
     df = spark.createDataFrame([("a", "b"), ("b", "a")], "src STRING, dst STRING")
     G.pagerank(df, 2).collect()
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("linkrank_")]
+
+
+def test_scratch_rounds_are_removed_but_the_result_stays(spark):
+    df = spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "a")], "src STRING, dst STRING")
+    base = checkpoint_dir(spark).removeprefix("file:") + "/linkrank"
+    before = set(os.listdir(base)) if os.path.isdir(base) else set()
+    ranks = G.pagerank(df, 3)
+    assert sorted(r.page for r in ranks.collect()) == ["a", "b"]
+    new = [d for d in os.listdir(base) if d not in before and d.startswith("pagerank-")]
+    assert len(new) == 1
+    assert os.listdir(os.path.join(base, new[0])) == ["ranks_3"]
+
+
+def test_an_early_stop_keeps_the_round_it_stopped_at(spark):
+    df = spark.createDataFrame([("a", "b"), ("b", "a")], "src STRING, dst STRING")
+    rounds = G.rank_rounds(df, 5, keep_rounds="last")
+    for k, ranks in rounds:
+        if k == 2:
+            break
+    rounds.close()
+    assert sorted(r.page for r in ranks.collect()) == ["a", "b"]
