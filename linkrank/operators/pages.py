@@ -53,7 +53,11 @@ def link_edges(links: DataFrame, lowercase_titles: bool = False, keep: tuple[str
     ``keep`` names extra columns (such as ``page_id``) carried onto each edge.
     """
     src = F.lower("title") if lowercase_titles else F.col("title")
-    return links.select(*keep, src.alias("src"), F.explode("links").alias("dst"))
+    # explode_outer plus a null filter gives exactly explode's rows (a link is
+    # never null), but stops the optimizer from inferring a size(links) > 0
+    # filter that would run the whole extraction a second time per page.
+    exploded = links.select(*keep, src.alias("src"), F.explode_outer("links").alias("dst"))
+    return exploded.where(F.col("dst").isNotNull())
 
 
 def page_edges(pages: DataFrame, lowercase_titles: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
