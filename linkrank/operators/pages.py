@@ -145,3 +145,31 @@ def merge_page_edges(current_edges: DataFrame, changed: DataFrame) -> DataFrame:
     kept = current_edges.join(changed.select("page_id"), "page_id", "left_anti")
     fresh = page_edges(changed, keep=("page_id",))
     return kept.unionByName(fresh)
+
+
+# ---------------------------------------------------------------------------
+# Categories and redirects of the current pages
+
+
+def category_sizes(edges: DataFrame) -> DataFrame:
+    """``(category, pages)``: distinct source pages per ``category:`` target."""
+    cats = edges.where(F.col("dst").startswith("category:")).select("dst", "src").distinct()
+    return cats.groupBy(F.col("dst").alias("category")).agg(F.count(F.lit(1)).alias("pages"))
+
+
+def redirect_map(current: DataFrame) -> DataFrame:
+    """``(alias, target)``: lower-cased redirect titles and where they point.
+
+    Titles that differ only in case collapse to one alias, which keeps the
+    smallest target, so resolving never multiplies an edge.
+    """
+    redirects = current.where(F.col("redirect").isNotNull()).select(
+        F.lower("title").alias("alias"), F.lower("redirect").alias("target")
+    )
+    return redirects.groupBy("alias").agg(F.min("target").alias("target"))
+
+
+def resolve_redirects(edges: DataFrame, redirects: DataFrame) -> DataFrame:
+    """Replace each target that is a redirect title by the redirect's target (one hop)."""
+    joined = edges.join(redirects, edges["dst"] == redirects["alias"], "left")
+    return joined.select(*[c for c in edges.columns if c != "dst"], F.coalesce("target", "dst").alias("dst"))

@@ -304,6 +304,21 @@ def current_page_ranks_lowercase_titles(spark: SparkSession, tables: str) -> Dat
     return G.pagerank(edges)
 
 
+def current_category_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """``(category, pages)``: current pages carrying each category link."""
+    return P.category_sizes(P.page_edges(P.latest_revisions(T.dump_pages(spark, tables))))
+
+
+def redirect_resolved_edges(spark: SparkSession, tables: str) -> DataFrame:
+    """Current-page edges whose targets are resolved through redirect pages.
+
+    A link to a redirect page passes on to the redirect's target, so ranking
+    these edges credits the page readers actually land on.
+    """
+    current = P.latest_revisions(T.dump_pages(spark, tables))
+    return P.resolve_redirects(P.page_edges(current), P.redirect_map(current))
+
+
 # ---------------------------------------------------------------------------
 # Page XML elements
 

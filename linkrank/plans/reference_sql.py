@@ -93,12 +93,6 @@ SELECT (SELECT count(*) FROM edge_lines) AS lines,
        (SELECT count(*) FROM (SELECT src FROM d UNION SELECT dst FROM d) v) AS vertices,
        (SELECT count(*) FROM d WHERE src = dst) AS self_loops"""
 
-EXACT_DISTINCT_TARGETS_SQL = f"SELECT count(DISTINCT dst) AS targets FROM ({EDGES}) e"
-
-EXACT_TARGET_LINKS_SQL = f"""WITH e AS ({EDGES})
-SELECT dst AS page, count(*) AS links, count(*) / (SELECT count(*) FROM e) AS share
-FROM e GROUP BY dst"""
-
 
 # --- PageRank -----------------------------------------------------------------
 
@@ -221,6 +215,14 @@ CURRENT_PAGE_RANKS_LOWERCASE_TITLES_SQL = ranks_sql(
     f"SELECT {java_lower('src')} AS src, dst FROM ({CURRENT_PAGE_EDGES_SQL}) c", 10
 )
 
+CATEGORY_SIZES_SQL = f"""SELECT dst AS category, count(DISTINCT src) AS pages
+FROM ({CURRENT_PAGE_EDGES_SQL}) e WHERE starts_with(dst, 'category:') GROUP BY dst"""
+
+REDIRECT_RESOLVED_EDGES_SQL = f"""WITH r AS (
+  SELECT {java_lower('title')} AS alias, min({java_lower('redirect')}) AS target
+  FROM ({CURRENT_PAGES_SQL}) c WHERE redirect IS NOT NULL GROUP BY 1)
+SELECT e.src, coalesce(r.target, e.dst) AS dst FROM ({CURRENT_PAGE_EDGES_SQL}) e LEFT JOIN r ON e.dst = r.alias"""
+
 # --- rank files in landing folders --------------------------------------------
 
 

@@ -7,6 +7,7 @@ and the driver can reach.  Nothing here picks a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,15 +19,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     Reads ``spark.checkpoint.dir`` (or a folder already set on the context)
-    and makes sure the context checkpoints there.  Raises if neither is set:
-    reliable checkpoints need a shared folder, and guessing one on a cluster
-    would put data on a single machine.
+    and makes sure the context checkpoints there.  When neither is set, a
+    local-mode session (one machine) gets a fresh temporary folder; on a
+    cluster this raises, because guessing a folder there would put data on a
+    single machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if current:
         return _parent_of_context_dir(current) if conf is None else conf
+    if not conf and sc.master.startswith("local"):
+        conf = tempfile.mkdtemp(prefix="linkrank-checkpoints-")
     if not conf:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the "
