@@ -2,7 +2,8 @@
 
 Jobs cut lineage and stage intermediate files under the folder the cluster
 names in ``spark.checkpoint.dir``, which must be on storage every executor
-and the driver can reach.  Nothing here picks a machine-local folder.
+and the driver can reach.  Only a local-mode session, where the whole
+cluster is one machine, falls back to a temporary folder.
 """
 
 from __future__ import annotations
