@@ -12,7 +12,7 @@ from linkrank.plans import jobs
 from linkrank.sources import dumps
 from linkrank.sources.files import read_lines
 
-F1 = """<mediawiki>
+SAMPLE_DUMP = """<mediawiki>
   <page><title>Oak</title><revision><text xml:space="preserve">[[Elm]] [[Elm|elms]] [[1999]]
 [[Category:Trees]] [[File:oak.png]] [[Elm#Bark]]</text></revision></page>
   <page><title>Elm</title><revision><text xml:space="preserve">[[Oak]]</text></revision></page>
@@ -31,8 +31,8 @@ def write(folder, name, text):
     return folder
 
 
-def test_f1_pages_and_edges(spark, scratch):
-    folder = write(f"{scratch}/dump", "part1.xml", F1)
+def test_sample_dump_pages_and_edges(spark, scratch):
+    folder = write(f"{scratch}/dump", "part1.xml", SAMPLE_DUMP)
     pages = dumps.read_dump(spark, folder)
     rows = {r.title: r.text for r in pages.collect()}
     assert len(rows) == 6 and sum(t is not None for t in rows.values()) == 5
@@ -49,8 +49,8 @@ def test_f1_pages_and_edges(spark, scratch):
                 "elm": 0.254172255, "category:trees": 0.254172255}),
     ],
 )
-def test_f1_ranks(spark, scratch, lowercase, expected):
-    folder = write(f"{scratch}/dump", "part1.xml", F1)
+def test_sample_dump_ranks(spark, scratch, lowercase, expected):
+    folder = write(f"{scratch}/dump", "part1.xml", SAMPLE_DUMP)
     ranks = {r.page: r.rank for r in G.pagerank(page_edges(dumps.read_dump(spark, folder), lowercase)).collect()}
     assert ranks.keys() == expected.keys()
     for k, v in expected.items():
@@ -102,7 +102,7 @@ def python_parse(xml: str):
     return (title.strip() if title is not None else None, text)
 
 
-def test_elements_match_a_reference_parser(spark, data_root):
+def test_elements_match_the_standard_library_parser(spark, data_root):
     table = spark.read.parquet(f"{data_root}/sf0.01/page_xml.parquet").dropDuplicates(["dump_file", "byte_offset"])
     rows = dumps.parse_page_elements(table).select("xml", "title", "text", "well_formed").collect()
     assert rows
@@ -126,14 +126,14 @@ def test_file_route_equals_element_route(spark, data_root, scratch):
 
 
 def test_dump_to_edges_has_no_shuffle(spark, scratch):
-    folder = write(f"{scratch}/dump", "part1.xml", F1)
+    folder = write(f"{scratch}/dump", "part1.xml", SAMPLE_DUMP)
     plan = page_edges(dumps.read_dump(spark, folder))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_dump_to_ranks_stages_through_files(spark, scratch):
-    folder = write(f"{scratch}/dump", "part1.xml", F1)
+    folder = write(f"{scratch}/dump", "part1.xml", SAMPLE_DUMP)
     jobs.dump_to_ranks(spark, folder, f"{scratch}/staged", f"{scratch}/ranks")
     staged = sorted(r.value for r in read_lines(spark, f"{scratch}/staged").collect())
     assert "1999\t2000" in staged and "Oak\telm" in staged
