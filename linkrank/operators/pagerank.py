@@ -26,7 +26,9 @@ Physical plan of a round:
   shuffle, so a target linked from everywhere is reduced in every task.
 * Writing each round cuts the lineage: the plan stays one round deep, and a
   lost executor costs at most the current round.  Tables live under the
-  shared checkpoint folder and leave the catalog when the run ends.
+  shared checkpoint folder and leave the catalog when the run ends; in a
+  scratch folder of the run's own, the graph and the rounds nobody reads any
+  more are deleted too.
 """
 
 from __future__ import annotations
@@ -212,6 +214,33 @@ def rank_round(graph: RankGraph, ranks: DataFrame, reset: float = RESET, damping
     return rank_damping(contribution_sum(rank_contributions(graph.joined(ranks))), reset, damping)
 
 
+def _written_rounds(
+    edges: DataFrame,
+    iterations: int,
+    reset: float,
+    damping: float,
+    partitions: int | None,
+    hot_source_edges: int | None,
+    location: str | None,
+    keep_rounds: str,
+) -> Iterator[tuple[int, DataFrame, DataFrame, str]]:
+    # Yields (k, bucketed r_k, bucketed r_{k-1}, path of r_k); the bucketed
+    # frames are valid until the generator ends.
+    graph = RankGraph.build(edges, partitions, hot_source_edges, location)
+    kept: set[str] = set()
+    try:
+        ranks, _ = graph.tables.write(graph.initial_ranks(), "ranks_0", "page")
+        for k in range(1, iterations + 1):
+            previous = ranks
+            ranks, path = graph.tables.write(rank_round(graph, ranks, reset, damping), f"ranks_{k}", "page")
+            # Decided before yielding: a caller may stop at any round.
+            kept = {path} if keep_rounds == "last" else kept | {path}
+            yield k, ranks, previous, path
+    finally:
+        graph.release()
+        graph.tables.remove_files(kept)
+
+
 def rank_rounds(
     edges: DataFrame,
     iterations: int = ITERATIONS,
@@ -231,19 +260,13 @@ def rank_rounds(
     at the end except the yielded rounds (``keep_rounds="all"``) or only the
     last yielded one (``"last"``).
     """
-    graph = RankGraph.build(edges, partitions, hot_source_edges, location)
     spark = edges.sparkSession
-    kept: set[str] = set()
+    rounds = _written_rounds(edges, iterations, reset, damping, partitions, hot_source_edges, location, keep_rounds)
     try:
-        ranks, _ = graph.tables.write(graph.initial_ranks(), "ranks_0", "page")
-        for k in range(1, iterations + 1):
-            ranks, path = graph.tables.write(rank_round(graph, ranks, reset, damping), f"ranks_{k}", "page")
-            # Decided before yielding: a caller may stop at any round.
-            kept = {path} if keep_rounds == "last" else kept | {path}
+        for k, _, _, path in rounds:
             yield k, spark.read.schema(RANK_SCHEMA).parquet(path)
     finally:
-        graph.release()
-        graph.tables.remove_files(kept)
+        rounds.close()
 
 
 def pagerank(
@@ -276,8 +299,8 @@ def _round_stats(k: int, ranks: DataFrame) -> DataFrame:
 def pagerank_trace(edges: DataFrame, iterations: int = ITERATIONS, reset: float = RESET, damping: float = DAMPING) -> DataFrame:
     """``(iteration, pages, rank_sum, rank_max)`` for each round.
 
-    Each row aggregates that round's checkpointed ranks, so the trace costs
-    one small aggregation per round and no recomputation.
+    Each row aggregates that round's written ranks, so the trace costs one
+    small aggregation per round and no recomputation.
     """
     out = None
     for k, ranks in rank_rounds(edges, iterations, reset, damping):
@@ -298,28 +321,27 @@ def pagerank_until_converged(
     Stops at the first round ``k`` whose ranks cover the same pages as round
     ``k-1`` with no rank moving by more than ``tolerance``, or at
     ``max_iterations``.  The test is one small aggregation per round over a
-    full outer join of two consecutive rank tables (same partitioning, so
-    no shuffle); only its one-row result reaches the driver.
+    full outer merge join of the two consecutive rank tables, which are
+    bucketed alike, so nothing is shuffled for it; only its one-row result
+    reaches the driver.
     """
-    previous = None
-    final_k, final = 0, None
-    rounds = rank_rounds(edges, max_iterations, reset, damping, keep_rounds="last")
+    spark = edges.sparkSession
+    final_k, final_path = 0, None
+    rounds = _written_rounds(edges, max_iterations, reset, damping, None, None, None, "last")
     try:
-        for k, ranks in rounds:
-            if previous is None:
-                previous = rank_init(edges)
+        for k, ranks, previous, path in rounds:
             a = previous.select("page", F.col("rank").alias("a"))
             b = ranks.select("page", F.col("rank").alias("b"))
-            diff = a.join(b, "page", "full_outer").agg(
+            diff = a.hint("merge").join(b, "page", "full_outer").agg(
                 F.count_if(F.col("a").isNull() | F.col("b").isNull()).alias("moved"),
                 F.max(F.abs(F.col("a") - F.col("b"))).alias("delta"),
             ).first()
-            final_k, final = k, ranks
+            final_k, final_path = k, path
             if diff["moved"] == 0 and (diff["delta"] is None or diff["delta"] <= tolerance):
                 break
-            previous = ranks
     finally:
         rounds.close()
+    final = spark.read.schema(RANK_SCHEMA).parquet(final_path)
     return final.withColumn("iterations", F.lit(final_k).cast("int"))
 
 
