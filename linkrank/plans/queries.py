@@ -319,6 +319,11 @@ def redirect_resolved_edges(spark: SparkSession, tables: str) -> DataFrame:
     return P.resolve_redirects(P.page_edges(current), P.redirect_map(current))
 
 
+def redirect_resolved_ranks(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten rounds over the current-page edges with redirects resolved."""
+    return G.pagerank(redirect_resolved_edges(spark, tables))
+
+
 # ---------------------------------------------------------------------------
 # Page XML elements
 

@@ -223,6 +223,8 @@ REDIRECT_RESOLVED_EDGES_SQL = f"""WITH r AS (
   FROM ({CURRENT_PAGES_SQL}) c WHERE redirect IS NOT NULL GROUP BY 1)
 SELECT e.src, coalesce(r.target, e.dst) AS dst FROM ({CURRENT_PAGE_EDGES_SQL}) e LEFT JOIN r ON e.dst = r.alias"""
 
+REDIRECT_RESOLVED_RANKS_SQL = ranks_sql(REDIRECT_RESOLVED_EDGES_SQL, 10)
+
 # --- rank files in landing folders --------------------------------------------
 
 
