@@ -160,7 +160,10 @@ class RankGraph:
             return cls(table, table, None, None, tables)
         hot, _ = tables.write(table.where(is_hot).repartition(p, "src", "dst"), "hot_edges", None)
         hot_sources, _ = tables.write(hot.select("src").distinct().coalesce(1), "hot_sources", None)
-        return cls(table, table.where(~is_hot), hot, hot_sources, tables)
+        # The ordinary edges get buckets of their own, so no round rereads the
+        # hot sources' bucket only to filter it away.
+        cold, _ = tables.write(table.where(~is_hot).repartition(p, "src"), "cold_edges", "src")
+        return cls(table, cold, hot, hot_sources, tables)
 
     def release(self) -> None:
         self.tables.drop()

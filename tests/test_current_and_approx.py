@@ -94,3 +94,17 @@ def test_round_plan_moves_no_graph_rows(spark, data_root):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastExchange" not in plan
     assert "partial_sum" in plan
+
+
+def test_hot_round_plan(spark):
+    rows = [("hub", f"p{i}") for i in range(200)] + [(f"p{i}", f"p{(i * 7) % 200}") for i in range(200)]
+    edges = spark.createDataFrame(rows, "src STRING, dst STRING")
+    graph = G.RankGraph.build(edges, hot_source_edges=100)
+    try:
+        assert graph.hot is not None and graph.hot_sources.count() == 1
+        plan = G.rank_round(graph, graph.initial_ranks())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        graph.release()
+    # Cold edges: merge join in place; hot edges: broadcast of their ranks only.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "BroadcastExchange" in plan
