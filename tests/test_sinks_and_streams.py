@@ -1,8 +1,11 @@
 """Sinks, file sources and the checkpointed streams."""
 
 import os
+import tempfile
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from linkrank.functions.records import keep_ranks_above, parse_edges, parse_rank_tuples
 from linkrank.sources import sinks
@@ -136,3 +139,16 @@ def test_timed_trigger_drains_then_stops(spark, scratch):
         q.stop()
     assert not q.isActive
     assert _csv_values(spark, f"{scratch}/out") == ["(a,1)", "(b,2)", "(c,3)"]
+
+
+page_names = st.text(alphabet=st.sampled_from(list("ab ,()\"'xyzÉς1")), min_size=0, max_size=12)
+finite = st.floats(allow_nan=False, allow_infinity=False, width=64)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(page_names, finite), min_size=1, max_size=20))
+def test_rank_tuples_round_trip(spark, rows):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ranks"
+    sinks.write_rank_tuples(spark.createDataFrame(rows, "page STRING, rank DOUBLE"), folder)
+    back = parse_rank_tuples(read_lines(spark, folder))
+    assert sorted((r.page, float(r.rank_text)) for r in back.collect()) == sorted(rows)
