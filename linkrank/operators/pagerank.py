@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 
 from linkrank.session import scratch_path, shuffle_partitions
 
+# The variant's constants: reset term, damping factor and number of rounds.
 RESET = 0.15
 DAMPING = 0.85
 ITERATIONS = 10
