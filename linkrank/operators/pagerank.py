@@ -173,6 +173,14 @@ class RankGraph:
         """r0: rank 1.0 for every source."""
         return self.table.select(F.col("src").alias("page")).distinct().withColumn("rank", F.lit(1.0))
 
+    def first_round(self, reset: float = RESET, damping: float = DAMPING) -> DataFrame:
+        """r1 straight from the graph: every source starts at 1.0, so each
+        edge contributes ``1.0 / out_degree`` and no join is needed."""
+        contributions = self.table.select(
+            F.col("dst").alias("page"), (F.lit(1.0) / F.col("out_degree")).alias("contribution")
+        )
+        return rank_damping(contribution_sum(contributions), reset, damping)
+
     def joined(self, ranks: DataFrame) -> DataFrame:
         """Each edge with its source's current rank; sources without a rank drop out."""
         r = ranks.select(F.col("page").alias("src"), "rank")
@@ -233,10 +241,13 @@ def _written_rounds(
     graph = RankGraph.build(edges, partitions, hot_source_edges, location)
     kept: set[str] = set()
     try:
-        ranks, _ = graph.tables.write(graph.initial_ranks(), "ranks_0", "page")
+        # r0 stays lazy: every source holds exactly 1.0, so round 1 needs no
+        # join and r0 is only read where a caller compares against it.
+        ranks = graph.initial_ranks()
         for k in range(1, iterations + 1):
             previous = ranks
-            ranks, path = graph.tables.write(rank_round(graph, ranks, reset, damping), f"ranks_{k}", "page")
+            step = graph.first_round(reset, damping) if k == 1 else rank_round(graph, ranks, reset, damping)
+            ranks, path = graph.tables.write(step, f"ranks_{k}", "page")
             # Decided before yielding: a caller may stop at any round.
             kept = {path} if keep_rounds == "last" else kept | {path}
             yield k, ranks, previous, path
