@@ -1,0 +1 @@
+"""Column expressions: link extraction and line parsers."""

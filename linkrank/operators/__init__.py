@@ -1,0 +1 @@
+"""DataFrame transforms: pages and links, edge aggregates, PageRank."""

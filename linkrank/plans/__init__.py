@@ -1,0 +1 @@
+"""End-to-end jobs between files and ready-made queries over table folders."""

@@ -1,0 +1 @@
+"""Readers and writers: XML dumps, text and delimited files, Parquet tables, sinks."""

@@ -1,0 +1 @@
+"""Tests of the linkrank library."""
