@@ -35,7 +35,13 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:
-    """``(src, out_degree)``: distinct targets per source, self-loop included."""
+    """``(src, out_degree)``: distinct targets per source, self-loop included.
+
+    Two shuffles on purpose: the distinct pairs spread by ``(src, dst)`` and
+    the count per source combines map-side, so a source with a huge
+    neighbourhood is split across tasks.  ``count(DISTINCT dst)`` would shuffle
+    once, by ``src`` alone, and send that whole neighbourhood to one task.
+    """
     return distinct_edges(edges).groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
 
 
