@@ -360,6 +360,20 @@ def pagerank_until_converged(
     return final.withColumn("iterations", F.lit(final_k).cast("int"))
 
 
+def rank_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(page, rank_before, rank_after, change)`` over the pages of either run.
+
+    A full outer join on page: pages that gained or lost their rank have a
+    null on one side and a null ``change``.
+    """
+    b = before.select("page", F.col("rank").alias("rank_before"))
+    a = after.select("page", F.col("rank").alias("rank_after"))
+    joined = b.join(a, "page", "full_outer")
+    return joined.select(
+        "page", "rank_before", "rank_after", (F.col("rank_after") - F.col("rank_before")).alias("change")
+    )
+
+
 def top_ranked(ranks: DataFrame, n: int = 100) -> DataFrame:
     """``(position, page, rank)``: the ``n`` best ranks, ties by page.
 

@@ -304,6 +304,16 @@ def current_page_ranks_lowercase_titles(spark: SparkSession, tables: str) -> Dat
     return G.pagerank(edges)
 
 
+def increment_rank_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """How the daily increments move ranks: the full snapshot's ranks against
+    the ranks of the current pages, per page of either."""
+    raw = T.dump_pages(spark, tables)
+    snapshot = P.latest_revisions(raw.where(P.dump_file_order("dump_file") == 0))
+    before = G.pagerank(P.page_edges(snapshot))
+    after = G.pagerank(P.page_edges(P.latest_revisions(raw)))
+    return G.rank_changes(before, after)
+
+
 def current_category_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """``(category, pages)``: current pages carrying each category link."""
     return P.category_sizes(P.page_edges(P.latest_revisions(T.dump_pages(spark, tables))))

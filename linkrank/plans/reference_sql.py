@@ -204,6 +204,10 @@ CURRENT_PAGES_SQL = f"""SELECT page_id, title, ns, redirect, revision_id, revisi
          row_number() OVER (PARTITION BY page_id ORDER BY revision['id'] DESC, {_FILE_ORDER}) AS rn
   FROM dump_pages) x WHERE rn = 1"""
 
+SNAPSHOT_PAGES_SQL = CURRENT_PAGES_SQL.replace(
+    "FROM dump_pages) x", f"FROM dump_pages WHERE {_FILE_ORDER} = 0) x"
+)
+
 CURRENT_PAGE_EDGES_SQL = f"""SELECT page_id, src, dst FROM (
   SELECT page_id, title AS src, unnest({LINKS}) AS dst FROM ({CURRENT_PAGES_SQL}) c WHERE text IS NOT NULL) x"""
 
@@ -225,6 +229,13 @@ SELECT e.src, coalesce(r.target, e.dst) AS dst FROM ({CURRENT_PAGE_EDGES_SQL}) e
 
 REDIRECT_RESOLVED_RANKS_SQL = ranks_sql(REDIRECT_RESOLVED_EDGES_SQL, 10)
 
+_SNAPSHOT_EDGES = f"""SELECT title AS src, unnest({LINKS}) AS dst FROM ({SNAPSHOT_PAGES_SQL}) c WHERE text IS NOT NULL"""
+
+INCREMENT_RANK_CHANGES_SQL = f"""SELECT coalesce(b.page, a.page) AS page, b.rank AS rank_before, a.rank AS rank_after,
+       a.rank - b.rank AS change
+FROM ({ranks_sql(_SNAPSHOT_EDGES, 10)}) b
+FULL OUTER JOIN ({ranks_sql(f"SELECT src, dst FROM ({CURRENT_PAGE_EDGES_SQL}) c", 10)}) a ON a.page = b.page"""
+
 # --- rank files in landing folders --------------------------------------------
 
 
