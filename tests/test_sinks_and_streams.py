@@ -152,3 +152,17 @@ def test_rank_tuples_round_trip(spark, rows):
     sinks.write_rank_tuples(spark.createDataFrame(rows, "page STRING, rank DOUBLE"), folder)
     back = parse_rank_tuples(read_lines(spark, folder))
     assert sorted((r.page, float(r.rank_text)) for r in back.collect()) == sorted(rows)
+
+
+def test_backlog_is_drained_a_bounded_number_of_files_at_a_time(spark, scratch):
+    watched = f"{scratch}/in"
+    os.makedirs(watched)
+    for i in range(3):
+        _drop(watched, f"part-{i}", f"(p{i},0.9)\n(q{i},0.1)\n")
+    q = S.stream_rank_filter(spark, watched, f"{scratch}/out", f"{scratch}/ckpt",
+                             trigger="available_now", max_files_per_trigger=1)
+    assert q.awaitTermination(300)
+    batches = [p for p in q.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) == 3 and all(p["numInputRows"] == 2 for p in batches)
+    got = sorted(r.page for r in spark.read.schema("page STRING, rank_text STRING").options(sep="\t").csv(f"{scratch}/out").collect())
+    assert got == ["p0", "p1", "p2"]
