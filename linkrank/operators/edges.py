@@ -90,17 +90,21 @@ def graph_stats(lines: DataFrame, value: str = "value") -> DataFrame:
     ).select("r.*")
     per_vertex = roles.groupBy("v").agg(F.max("s").alias("s"), F.max("t").alias("t"))
     vertices = per_vertex.agg(
-        F.sum("s").cast("bigint").alias("sources"),
-        F.sum("t").cast("bigint").alias("targets"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("sources"),
+        F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("targets"),
         F.count(F.lit(1)).alias("vertices"),
-    ).select(
-        F.coalesce("sources", F.lit(0)).cast("bigint").alias("sources"),
-        F.coalesce("targets", F.lit(0)).cast("bigint").alias("targets"),
-        "vertices",
     )
-    # Every operand is a single row, so the cross joins are of one row each.
-    out = counts.crossJoin(pairs).crossJoin(vertices)
-    return out.select("lines", "kept_lines", "distinct_edges", "sources", "targets", "vertices", "self_loops")
+    # Each branch is one row; stack them as (name, value) rows and fold the
+    # handful of rows into one.
+    names = ("lines", "kept_lines", "distinct_edges", "sources", "targets", "vertices", "self_loops")
+
+    def long(df: DataFrame) -> DataFrame:
+        return df.select(
+            F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in df.columns])).alias("m")
+        ).select("m.*")
+
+    stacked = long(counts).unionByName(long(pairs)).unionByName(long(vertices))
+    return stacked.agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).cast("bigint").alias(n) for n in names])
 
 
 def approx_distinct_targets(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -147,12 +151,10 @@ def heavy_targets(edges: DataFrame, share: float = 0.01, error: float = 0.001) -
     is reported, none with fewer than ``(share - error)*N``.
     """
     k = math.ceil(2 / error)
+    # The number of edges is one scalar; it becomes a literal of the filter.
+    n = edges.count()
     summaries = edges.select("dst").mapInPandas(_frequent_summary(k), _SUMMARY_SCHEMA)
-    total = edges.agg(F.count(F.lit(1)).alias("N"))
     merged = summaries.groupBy("dst").agg(F.sum("c").alias("c"))
-    # ``total`` is a single row, so the cross join broadcasts one row.
-    return (
-        merged.crossJoin(F.broadcast(total))
-        .where(F.col("c") >= F.lit(share - error / 2) * F.col("N"))
-        .select(F.col("dst").alias("page"), F.col("c").cast("bigint").alias("links"))
+    return merged.where(F.col("c") >= F.lit((share - error / 2) * n)).select(
+        F.col("dst").alias("page"), F.col("c").cast("bigint").alias("links")
     )
