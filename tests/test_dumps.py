@@ -141,3 +141,15 @@ def test_dump_to_ranks_stages_through_files(spark, scratch):
     assert [line.rsplit(",", 1)[0] for line in lines] == ["(1999", "(2000", "(paris, texas"]
     with pytest.raises(Exception):
         jobs.edges_to_ranks(spark, f"{scratch}/staged", f"{scratch}/ranks")
+
+
+def test_element_cut_off_at_the_end_of_a_dump_is_malformed(spark, scratch):
+    # Made up for the test: the last element lost its closing tag.
+    text = (
+        "<mediawiki>\n  <page><title>A</title><revision><text>[[x]]</text></revision></page>\n"
+        "  <page><title>Cut</title><revision><text>[[y]]</text></revision>\n</mediawiki>\n"
+    )
+    folder = write(f"{scratch}/dump", "d.xml", text)
+    els = dumps.read_page_elements(spark, folder)
+    assert sorted(r.title for r in dumps.scan_pages(els).collect()) == ["A"]
+    assert [r.xml.split("<title>")[1][:3] for r in dumps.malformed_elements(els).collect()] == ["Cut"]
