@@ -108,3 +108,18 @@ def test_hot_round_plan(spark):
     # Cold edges: merge join in place; hot edges: broadcast of their ranks only.
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastExchange" in plan
+
+
+def test_daily_edge_merges_equal_the_edges_of_the_current_pages(spark, data_root):
+    raw = dump_rows(spark, data_root)
+    order = P.dump_file_order("dump_file")
+    days = sorted(r[0] for r in raw.where(order > 0).select(order).distinct().collect())
+    pages = P.latest_revisions(raw.where(order == 0))
+    edges = P.page_edges(pages, keep=("page_id",))
+    step = max(1, math.ceil(len(days) / 3))
+    for i in range(0, len(days), step):
+        after = P.upsert_pages(pages, raw.where(order.isin(days[i:i + step])))
+        edges = P.merge_page_edges(edges, P.changed_pages(pages, after)).cache()
+        pages = after.cache()
+    expected = P.page_edges(P.latest_revisions(raw), keep=("page_id",))
+    assert_same_rows(edges.select("page_id", "src", "dst").collect(), expected.select("page_id", "src", "dst").collect())
