@@ -1,5 +1,6 @@
 """Dump reading: declared schema, malformed elements, file and element routes."""
 
+import bz2
 import os
 import xml.etree.ElementTree as ET
 
@@ -153,3 +154,12 @@ def test_element_cut_off_at_the_end_of_a_dump_is_malformed(spark, scratch):
     els = dumps.read_page_elements(spark, folder)
     assert sorted(r.title for r in dumps.scan_pages(els).collect()) == ["A"]
     assert [r.xml.split("<title>")[1][:3] for r in dumps.malformed_elements(els).collect()] == ["Cut"]
+
+
+def test_compressed_dumps_read_the_same(spark, scratch):
+    plain = write(f"{scratch}/plain", "part1.xml", SAMPLE_DUMP)
+    os.makedirs(f"{scratch}/bz2")
+    with open(f"{scratch}/bz2/part1.xml.bz2", "wb") as f:
+        f.write(bz2.compress(SAMPLE_DUMP.encode("utf-8")))
+    expected = sorted(tuple(r) for r in dumps.read_dump(spark, plain).collect())
+    assert sorted(tuple(r) for r in dumps.read_dump(spark, f"{scratch}/bz2").collect()) == expected
