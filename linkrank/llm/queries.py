@@ -7,9 +7,10 @@ DataFrame over the whole of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkrank.llm import mixing, quality
+from linkrank.llm import benchmark_overlap, mixing, personal_data, quality, secret_ledger
 from linkrank.sources.tables import read_table
 
 
@@ -21,3 +22,40 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """As many tokens as the documents have, mixed evenly with no source repeated over four times."""
     return mixing.mix_sources(read_table(spark, tables, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document shares with the benchmark items, and whether that is too much."""
+    found = benchmark_overlap.benchmark_overlap(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def _listed(spans: str | Column, kind: str) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x[kind], x["start"], x["end"])), ",")
+
+
+def _digests(df: DataFrame, spans: str, kind: str, base: tuple[str, ...]) -> DataFrame:
+    """Counts of the plain kinds, a hash of their spans, and all spans as text."""
+    def count(name: str) -> Column:
+        return F.size(F.filter(spans, lambda x: x[kind] == name)).cast("long").alias(f"n_{name}")
+
+    plain = F.filter(spans, lambda x: x[kind].isin(*base))
+    return df.select(
+        "doc_id", *map(count, base), F.sha2(_listed(plain, kind), 256).alias("base_sha256"), _listed(spans, kind).alias("spans"),
+    )
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds mail and network addresses, card, phone, account and insurance numbers."""
+    found = personal_data.find_personal_data(read_table(spark, tables, "documents"))
+    return _digests(found, "spans", "kind", ("email", "ip", "card", "phone"))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens; each distinct text is scanned once."""
+    found = secret_ledger.scan_versions(read_table(spark, tables, "documents"), keep=("doc_id",))
+    return _digests(found, "findings", "rule", ("assign", "access", "hex"))
