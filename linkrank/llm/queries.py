@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import benchmark_overlap, mixing, personal_data, quality, secret_ledger
+from linkrank.llm import benchmark_overlap, line_dedup, mixing, personal_data, quality, secret_ledger
 from linkrank.sources.tables import read_table
 
 
@@ -24,6 +24,12 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, tables, "documents"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents without lines that repeat earlier ones, and how many each lost."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs, counts=True)
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """What each document shares with the benchmark items, and whether that is too much."""
     found = benchmark_overlap.benchmark_overlap(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
