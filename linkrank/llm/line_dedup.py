@@ -23,17 +23,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.llm.staging import staged
+
 SIMILARITY = 0.8
 MIN_WORDS = 5
-#: Words are counted in so many hashed slots, for their order only: a rare word that shares a slot counts as common.
-SLOTS = 1 << 16
-#: A word in one of so many words is common, and ten times as often very common.
-COMMON = 20_000
+#: Words are counted in so many hashed slots, for their order only: a rare word that shares a slot counts as less rare.
+SLOTS = 1 << 20
 
 
 def _word_hashes(line: str) -> Column:
     """The different words of a line, as hashes."""
-    words = F.filter(F.split(line, r"[ \t\x0B\f\r]+"), lambda w: w != "")
+    words = F.array_remove(F.split(line, r"[ \t\x0B\f\r]+"), "")
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
@@ -41,26 +41,24 @@ def _slot(h: Column) -> Column:
     return F.pmod(h, F.lit(SLOTS)).cast("int")
 
 
-def rarity_levels(docs: DataFrame) -> bytes:
-    """For each slot of word hashes, 0 (rare), 1 or 2 (very common), counted over all texts."""
+def word_frequencies(docs: DataFrame) -> bytes:
+    """For each slot of word hashes, how common its words are in all texts: twice the logarithm of their count."""
     words = docs.select(F.explode(F.split("text", r"[ \t\n\x0B\f\r]+")).alias("word"))
-    counts = np.zeros(SLOTS)
-    for slot, n in words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count().collect():  # SLOTS rows at most
-        counts[slot] = n
-    share = counts / max(1.0, counts.sum())
-    return ((share > 1 / COMMON).astype(np.uint8) + (share > 10 / COMMON)).astype(np.uint8).tobytes()
+    counted = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count().toPandas()  # SLOTS rows at most
+    levels = np.zeros(SLOTS, np.uint8)
+    levels[counted["slot"]] = np.minimum(63, 2 * np.log2(counted["count"]))
+    return levels.tobytes()
 
 
-def _by_rarity(hashes: Column, levels: bytes) -> Column:
-    """Hashes with their level in the top bits, in order: rare words first."""
-    table = F.lit(bytearray(levels))
+def _by_rarity(hashes: Column, frequencies: bytes) -> Column:
+    """Hashes in order of their words' frequency, which takes their top bits."""
+    table = F.lit(bytearray(frequencies))
 
     def leveled(h: Column) -> Column:
-        level = F.substr(table, _slot(h) + 1, F.lit(1))
-        top = F.when(level == F.lit(bytearray(b"\0")), 0).when(level == F.lit(bytearray(b"\1")), 1).otherwise(2)
-        return F.shiftleft(top.cast("long"), 60) + F.shiftrightunsigned(h, 4)
+        level = F.ascii(F.substr(table, _slot(h) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(level.cast("long"), 57) + F.shiftrightunsigned(h, 7)
 
-    return F.array_sort(F.transform(hashes, leveled))
+    return F.sort_array(F.transform(hashes, leveled))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -78,25 +76,24 @@ def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_wor
     ``doc`` is the document's id and the hash of its text.
     """
     docs = _keyed(docs.select("doc_id", "text"))
-    levels = rarity_levels(docs)
-    at = F.struct(F.col("_key.doc_id").alias("doc_id"), F.col("_key.text_hash").alias("text_hash"), "place")
+    frequencies = word_frequencies(docs)
+    at = F.struct("_key.doc_id", "place", "_key.text_hash")
     hashed = _lines(docs).select(at.alias("at"), F.xxhash64("line").alias("line"), _word_hashes("line").alias("words"))
     n = F.size("words")
-    lines = hashed.select(
-        "at", "line", n.alias("n"),
-        F.slice(_by_rarity(F.col("words"), levels), F.lit(1), n - F.ceil(n * similarity).cast("int") + 1).alias("prefix"),
-    ).where(F.col("n") >= min_words).checkpoint()
-    firsts = lines.groupBy("line").agg(F.min("at").alias("first"))
-
-    # Lines by rare word, the earliest first; a word of a single line makes no pair.
-    distinct = lines.join(firsts, "line").where("at = first").select("line", "first", "n", "prefix").dropDuplicates(["line"])
+    prefix = F.slice(_by_rarity(F.col("words"), frequencies), F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
+    lines = staged(hashed.select("at", "line", n.alias("n"), prefix.alias("prefix")).where(F.col("n") >= min_words), "lines")
+    firsts = staged(lines.groupBy("line").agg(F.min("at").alias("first")), "first-lines")
+
+    # Distinct lines by rare word, the earliest first; a word of a single line makes no pair.
+    distinct = lines.join(firsts, "line").where("at = first").dropDuplicates(["line"])
     by_word = Window.partitionBy("word")
-    index = (
-        distinct.select("line", "first", "n", F.posexplode("prefix").alias("p", "word"))
-        .withColumn("rank", F.row_number().over(by_word.orderBy("first")))
+    order = ("doc_id", "place", "line")
+    index = staged(
+        distinct.select("line", "first.doc_id", "first.place", "n", F.posexplode("prefix").alias("p", "word"))
+        .withColumn("rank", F.row_number().over(by_word.orderBy(*order)))
         .withColumn("lines", F.count("*").over(by_word))
-        .where("lines > 1")
-        .checkpoint()
+        .where("lines > 1"),
+        "line-index",
     )
 
     def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -105,27 +102,24 @@ def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_wor
         room = F.least(F.col("a.n") - F.col("a.p"), F.col("b.n") - F.col("b.p"))
         needed = F.ceil((F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-9)
         return (
-            a.join(b, F.col("a.word") == F.col("b.word"))
-            .where((F.col("b.first") < F.col("a.first")) & (shorter >= longer * similarity - 1e-9) & (room >= needed))
-            .select(F.col("a.line").alias("line"), F.col("a.first").alias("first"),
-                    F.col("b.line").alias("other"), F.col("b.first").alias("other_first"))
-            .dropDuplicates(["line", "other"])
+            a.join(b, "word")
+            .where((F.col("b.rank") < F.col("a.rank")) & (shorter >= longer * similarity - 1e-9) & (room >= needed))
+            .select("a.line", F.col("b.line").alias("other"))
+            .distinct()
         )
 
     def matched(candidates: DataFrame) -> DataFrame:
         """The later lines of the pairs that match."""
-        candidates = candidates.checkpoint()
-        ends = candidates.select("line", "first").union(candidates.select("other", "other_first")).dropDuplicates(["line"])
-        wanted = ends.groupBy(F.struct("first.doc_id", "first.text_hash").alias("doc")).agg(
-            F.collect_list(F.struct(F.col("first.place").alias("place"), "line")).alias("wanted")
-        )
-        sets = (
-            docs.join(wanted.hint("shuffle_hash"), docs["_key"].eqNullSafe(wanted["doc"]))
-            .dropDuplicates(["_key"])
-            .select(F.split("text", "\n").alias("all"), F.explode("wanted").alias("x"))
-            .select("x.line", F.get("all", F.col("x.place")).alias("text"))
-            .select("line", _word_hashes("text").alias("words"))
-            .checkpoint()
+        candidates = staged(candidates, "line-pairs")
+        ends = candidates.select("line").union(candidates.select("other")).distinct()
+        used = np.zeros(SLOTS, np.uint8)
+        used[ends.select(_slot(F.col("line")).alias("slot")).distinct().toPandas()["slot"]] = 1  # SLOTS rows at most
+        # Most lines are in no pair, and stay where they are.
+        maybe = F.substr(F.lit(bytearray(used.tobytes())), _slot(F.col("hash")) + 1, F.lit(1)) == F.lit(bytearray(b"\1"))
+        texts = _lines(docs).select(F.xxhash64("line").alias("hash"), F.col("line").alias("text")).where(maybe)
+        sets = staged(
+            texts.dropDuplicates(["hash"]).join(ends, F.col("hash") == F.col("line")).select("line", _word_hashes("text").alias("words")),
+            "line-words",
         )
         both = F.size(F.array_intersect("words", "other_words"))
         return (
@@ -135,7 +129,7 @@ def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_wor
             .select("line").distinct()
         )
 
-    near = matched(pairs(index.where("rank > 1"), index.where("rank = 1"))).checkpoint()
+    near = staged(matched(pairs(index.where("rank > 1"), index.where("rank = 1"))), "near-lines")
     rest = index.where("lines > 2 and rank > 2").join(near, "line", "left_anti")
     near = near.union(matched(pairs(rest, index.where("lines > 2 and rank > 1"))))
 
