@@ -23,6 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.llm.slots import SlotSet
 from linkrank.llm.staging import staged
 
 SIMILARITY = 0.8
@@ -112,10 +113,7 @@ def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_wor
         """The later lines of the pairs that match."""
         candidates = staged(candidates, "line-pairs")
         ends = candidates.select("line").union(candidates.select("other")).distinct()
-        used = np.zeros(SLOTS, np.uint8)
-        used[ends.select(_slot(F.col("line")).alias("slot")).distinct().toPandas()["slot"]] = 1  # SLOTS rows at most
-        # Most lines are in no pair, and stay where they are.
-        maybe = F.substr(F.lit(bytearray(used.tobytes())), _slot(F.col("hash")) + 1, F.lit(1)) == F.lit(bytearray(b"\1"))
+        maybe = SlotSet(ends).may_have(F.col("hash"))  # most lines are in no pair, and stay where they are
         texts = _lines(docs).select(F.xxhash64("line").alias("hash"), F.col("line").alias("text")).where(maybe)
         sets = staged(
             texts.dropDuplicates(["hash"]).join(ends, F.col("hash") == F.col("line")).select("line", _word_hashes("text").alias("words")),

@@ -23,7 +23,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.words import SPACES, Alphabet, Texts, Words, find_words, hashed_runs, mix, text_blocks, windows
+from linkrank.llm.words import (
+    SPACES,
+    Alphabet,
+    Texts,
+    Words,
+    find_words,
+    hashed_runs,
+    mix,
+    repeated,
+    row_salt,
+    text_blocks,
+    windows,
+)
 
 MIN_WORDS = 50
 MIN_COMMON_WORDS = 100
@@ -58,19 +70,6 @@ LINE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 LINE_VALUES[10] = 0
 
 
-def _repeated(keys: np.ndarray) -> np.ndarray:
-    """Which keys occur more than once."""
-    ordered = np.sort(keys)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(twice):
-        return np.zeros(len(keys), bool)
-    return twice[np.searchsorted(twice, keys).clip(max=len(twice) - 1)] == keys
-
-
-def _row_salt(rows: np.ndarray) -> np.ndarray:
-    return mix((rows.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-
-
 def duplicate_lines(texts: Texts, words: Words) -> np.ndarray:
     """By row, the lines with a word that equal an earlier line of the same text."""
     breaks = np.flatnonzero(texts.data == 10) + 1
@@ -79,7 +78,7 @@ def duplicate_lines(texts: Texts, words: Words) -> np.ndarray:
     ends = np.append(starts[1:], len(texts.data))
     with_word = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     rows = np.searchsorted(texts.offsets, starts, "right") - 1
-    keys = (hashed_runs(texts, starts, LINE_VALUES) ^ _row_salt(rows))[with_word]
+    keys = (hashed_runs(texts, starts, LINE_VALUES) ^ row_salt(rows))[with_word]
     rows = rows[with_word]
     _, first = np.unique(keys, return_index=True)
     return np.bincount(rows, minlength=len(texts)) - np.bincount(rows[first], minlength=len(texts))
@@ -89,7 +88,7 @@ def repeated_window_words(words: Words, size: int = 3) -> np.ndarray:
     """By row, the words inside runs of ``size`` words that the text holds twice or more."""
     values, bounds = windows(words, size)
     rows = np.repeat(np.arange(len(words.counts)), np.diff(bounds))
-    again = np.flatnonzero(_repeated(values ^ _row_salt(rows)))
+    again = np.flatnonzero(repeated(values ^ row_salt(rows)))
     first = again - bounds[rows[again]] + words.bounds[rows[again]]
     covered = np.zeros(len(words.hashes) + size, bool)
     for j in range(size):
@@ -229,14 +228,14 @@ MEASURES = (
 def measure(texts: Texts, judge: Judge) -> list[np.ndarray]:
     """The columns of ``MEASURES`` for a block of texts."""
     words, letters = find_words(texts, WHITESPACE_WORDS), find_words(texts, LETTER_WORDS)
-    n, repeated = words.counts, repeated_window_words(words)
+    n, again = words.counts, repeated_window_words(words)
     characters = texts.sums(WHITESPACE_WORDS.inside[texts.data] & ((texts.data & 0xC0) != 0x80))
-    failed = (n < MIN_WORDS) | (100 * repeated > 50 * n)
+    failed = (n < MIN_WORDS) | (100 * again > 50 * n)
     by_class, by_word = judge.distances(texts, letters)
     allowed = COMMON_WORD_LIMIT + COMMON_WORD_ALLOWANCE / np.sqrt(np.maximum(letters.counts, 1))
     odd = (by_class > CHARACTER_LIMIT) | ((letters.counts >= MIN_COMMON_WORDS) & (by_word > allowed))
     return [
-        n, characters, texts.sums(IS_SYMBOL[texts.data]), duplicate_lines(texts, words), repeated,
+        n, characters, texts.sums(IS_SYMBOL[texts.data]), duplicate_lines(texts, words), again,
         failed, ~failed & ~odd, by_class, by_word,
     ]
 

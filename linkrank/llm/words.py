@@ -158,3 +158,17 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         own = h[words.bounds[row] : words.bounds[row + 1]]
         out[bounds[row]] = sum(int(x) * pow(_STEP, 2 * j + 1, 1 << 64) for j, x in enumerate(own)) & _MASK
     return mix(out), bounds
+
+
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """Which keys occur more than once."""
+    ordered = np.sort(keys)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(twice):
+        return np.zeros(len(keys), bool)
+    return twice[np.searchsorted(twice, keys).clip(max=len(twice) - 1)] == keys
+
+
+def row_salt(rows: np.ndarray) -> np.ndarray:
+    """A value of each row that keeps equal words of different rows apart."""
+    return mix((rows.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
