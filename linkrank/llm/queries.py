@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import benchmark_overlap, line_dedup, mixing, personal_data, quality, secret_ledger
+from linkrank.llm import (
+    benchmark_overlap,
+    interpolated_lm,
+    line_dedup,
+    mixing,
+    order_minhash,
+    personal_data,
+    quality,
+    secret_ledger,
+)
 from linkrank.sources.tables import read_table
 
 
@@ -24,6 +33,24 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, tables, "documents"))
 
 
+def duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    classes = order_minhash.near_duplicates(read_table(spark, tables, "documents"))
+    return classes.select("doc_id", "class_id", "class_size")
+
+
+def _in_part(part: int, parts: int) -> str:
+    """Whether a document's id puts it in one of ``parts`` parts."""
+    return f"crc32(coalesce(cast(doc_id as string), '')) % {parts} = {part}"
+
+
+def document_language_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each text is to a language model of nine tenths of the documents."""
+    held_out = _in_part(0, 10)
+    scored = interpolated_lm.score_documents(read_table(spark, tables, "documents"), f"not ({held_out})")
+    return scored.withColumn("held_out", F.expr(held_out))
+
+
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The documents without lines that repeat earlier ones, and how many each lost."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
