@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm import (
     benchmark_overlap,
+    html_blocks,
     interpolated_lm,
     line_dedup,
     mixing,
@@ -19,6 +20,7 @@ from linkrank.llm import (
     personal_data,
     quality,
     secret_ledger,
+    toxicity,
 )
 from linkrank.sources.tables import read_table
 
@@ -33,6 +35,12 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, tables, "documents"))
 
 
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of each web page."""
+    found = html_blocks.extract_text(read_table(spark, tables, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     classes = order_minhash.near_duplicates(read_table(spark, tables, "documents"))
@@ -92,3 +100,12 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document holds passwords, keys and tokens; each distinct text is scanned once."""
     found = secret_ledger.scan_versions(read_table(spark, tables, "documents"), keep=("doc_id",))
     return _digests(found, "findings", "rule", ("assign", "access", "hex"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How toxic each document is, by a model of two thirds of the labelled ones."""
+    held_out = _in_part(1, 3)
+    scored = toxicity.score_toxicity(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"), f"not ({held_out})")
+    return scored.select(
+        "doc_id", F.expr(held_out).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans"
+    )
