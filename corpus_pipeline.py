@@ -1,3 +1,63 @@
-"""The stages that turn raw documents into a training mix."""
+"""Turn raw documents into a training mix, in stages.
 
-STAGES = []
+Each stage takes the documents that the one before it left, and the folder of
+tables for what else it needs.  ``run`` writes every stage's result as Parquet in
+the shared checkpoint folder and reads it again for the next one, so a lost
+executor costs one stage at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linkrank.llm.benchmark_overlap import remove_contaminated
+from linkrank.llm.line_dedup import remove_repeated_lines
+from linkrank.llm.mixing import mix_sources
+from linkrank.llm.order_minhash import keep_one_of_each
+from linkrank.llm.quality import keep_good_documents
+from linkrank.session import scratch_path
+from linkrank.sources.tables import read_table
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that are long enough, not mostly repetition, and like their languages."""
+    return keep_good_documents(docs)
+
+
+def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The same documents without lines that repeat earlier ones."""
+    return remove_repeated_lines(docs)
+
+
+def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    return keep_one_of_each(docs)
+
+
+def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no more than a trace of the benchmark."""
+    return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The training mix: documents as often as their source's weight asks for, with their order."""
+    return mix_sources(docs, keep=tuple(docs.columns))
+
+
+STAGES = [
+    ("quality_rules", quality_rules),
+    ("line_dedup", line_dedup),
+    ("near_dedup", near_dedup),
+    ("decontamination", decontamination),
+    ("source_mix", source_mix),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the ``documents`` of a folder of tables."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        path = scratch_path(spark, f"corpus-{name}")
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
