@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 EDGE_LINE_PATTERN = r"\t[^\t]"
 
 # '(' page ',' rank ')': the page runs to the last comma, so it may hold commas.
-RANK_TUPLE_PATTERN = r"(?s)^\((.*),([^,]*)\)$"
+RANK_TUPLE_PATTERN = r"(?s)^\((.*),([^,]*)\)\z"
 
 ON_MALFORMED = ("drop", "fail", "self_loop", "tab_self_loop")
 
@@ -78,7 +78,7 @@ def parse_edges(lines: DataFrame, on_malformed: str = "drop", value: str = "valu
     if on_malformed == "tab_self_loop":
         lines = lines.where(v.contains("\t"))
     # Drop trailing empty fields, then take one or two fields.
-    kept = F.regexp_replace(v, r"\t+$", "")
+    kept = F.regexp_replace(v, r"\t+\z", "")
     only_tabs = (kept == F.lit("")) & (v != F.lit(""))
     parts = F.split(kept, "\t", -1)
     first = F.get(parts, 0)

@@ -129,6 +129,7 @@ class RankGraph:
     hot: DataFrame | None
     hot_sources: DataFrame | None
     tables: _Tables
+    few_hot: bool = True
 
     @classmethod
     def build(
@@ -164,7 +165,7 @@ class RankGraph:
         # The ordinary edges get buckets of their own, so no round rereads the
         # hot sources' bucket only to filter it away.
         cold, _ = tables.write(table.where(~is_hot).repartition(p, "src"), "cold_edges", "src")
-        return cls(table, cold, hot, hot_sources, tables)
+        return cls(table, cold, hot, hot_sources, tables, few_hot=n_hot <= p)
 
     def release(self) -> None:
         self.tables.drop()
@@ -188,8 +189,10 @@ class RankGraph:
         # a broadcast would collect the ranks, which grow with the graph.
         out = self.cold.hint("merge").join(r, "src", "inner")
         if self.hot is not None:
-            hot_ranks = r.join(F.broadcast(self.hot_sources), "src", "left_semi")
-            out = out.unionByName(self.hot.join(F.broadcast(hot_ranks), "src", "inner"))
+            # Few hot sources are sent to every task; a low threshold can make many, and Spark chooses then.
+            sent = F.broadcast if self.few_hot else lambda df: df
+            hot_ranks = r.join(sent(self.hot_sources), "src", "left_semi")
+            out = out.unionByName(self.hot.join(sent(hot_ranks), "src", "inner"))
         return out.select("src", "dst", "out_degree", "rank")
 
 

@@ -152,8 +152,11 @@ def merge_page_edges(current_edges: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def category_sizes(edges: DataFrame) -> DataFrame:
-    """``(category, pages)``: distinct source pages per ``category:`` target."""
-    cats = edges.where(F.col("dst").startswith("category:")).select("dst", "src").distinct()
+    """``(category, pages)``: pages per ``category:`` target; ``edges`` carries ``page_id``.
+
+    Pages are told apart by id, since two pages may have one title.
+    """
+    cats = edges.where(F.col("dst").startswith("category:")).select("dst", "page_id").distinct()
     return cats.groupBy(F.col("dst").alias("category")).agg(F.count(F.lit(1)).alias("pages"))
 
 

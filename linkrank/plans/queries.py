@@ -316,7 +316,7 @@ def increment_rank_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 def current_category_sizes(spark: SparkSession, tables: str) -> DataFrame:
     """``(category, pages)``: current pages carrying each category link."""
-    return P.category_sizes(P.page_edges(P.latest_revisions(T.dump_pages(spark, tables))))
+    return P.category_sizes(P.page_edges(P.latest_revisions(T.dump_pages(spark, tables)), keep=("page_id",)))
 
 
 def redirect_resolved_edges(spark: SparkSession, tables: str) -> DataFrame:

@@ -219,7 +219,7 @@ CURRENT_PAGE_RANKS_LOWERCASE_TITLES_SQL = ranks_sql(
     f"SELECT {java_lower('src')} AS src, dst FROM ({CURRENT_PAGE_EDGES_SQL}) c", 10
 )
 
-CATEGORY_SIZES_SQL = f"""SELECT dst AS category, count(DISTINCT src) AS pages
+CATEGORY_SIZES_SQL = f"""SELECT dst AS category, count(DISTINCT page_id) AS pages
 FROM ({CURRENT_PAGE_EDGES_SQL}) e WHERE starts_with(dst, 'category:') GROUP BY dst"""
 
 REDIRECT_RESOLVED_EDGES_SQL = f"""WITH r AS (
