@@ -27,7 +27,7 @@ from linkrank.llm.staging import staged
 from linkrank.llm.words import Alphabet, find_words, mix, text_blocks
 from linkrank.session import scratch_path, shuffle_partitions
 
-PACKED_BYTES = 8 << 20
+PACKED_BYTES = 4 << 20
 TOKENS = Alphabet(fold=True)
 END = np.uint64(0x5851F42D4C957F2D)
 LEVELS = 24
