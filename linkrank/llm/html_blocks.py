@@ -30,7 +30,7 @@ SAMPLE_PAGES = 300
 SAMPLE_LENGTH = 40_000
 EPOCHS = 12
 HIDDEN = 12
-PATH_SIZE, WORD_SIZE = 128, 32
+PATH_SIZE, WORD_SIZE = 256, 32
 #: Words of a block that its vector takes; its text is always whole.
 VECTOR_WORDS = 24
 BATCH_PAGES = 64
@@ -130,21 +130,22 @@ OTHER_PATHS = tuple((tag, name) for name in sorted(OTHER_NAMES) for tag in ("div
 def varied(blocks: list[Block], labels: np.ndarray, random: np.random.Generator) -> tuple[list[Block], np.ndarray]:
     """The page with another name for its article, and other blocks put in between."""
     article = ARTICLE_PATHS[random.integers(len(ARTICLE_PATHS))]
+    shared = tuple(x for x in ("html", "body") if all(x in b.path for b in blocks))  # what says nothing about a block
     pages: list[tuple[Block, bool]] = []
     for block, label in zip(blocks, labels, strict=True):
         while random.random() < 0.2:
             other = blocks[random.integers(len(blocks))].text.split()
             path = OTHER_PATHS[random.integers(len(OTHER_PATHS))]
-            around = ("html", "body", *(article if random.random() < 0.5 else ()), *path, "p"[: random.integers(2)])
+            around = (*shared, *(article if random.random() < 0.5 else ()), *path, "p"[: random.integers(2)])
             pages.append((Block(tuple(x for x in around if x), " ".join(other[: random.integers(1, 40)]), float(random.random() < 0.3)), False))
         inner = tuple(x for x in block.path if x not in ARTICLE_NAMES)
-        pages.append((Block((*inner[:2], *article, *inner[2:]) if label else block.path, block.text, block.link), bool(label)))
+        pages.append((Block((*inner, *article) if label else block.path, block.text, block.link), bool(label)))
     return [b for b, _ in pages], np.array([x for _, x in pages])
 
 
 @lru_cache(maxsize=100_000)
 def _place(name: str, size: int) -> int:
-    return zlib.crc32(name.encode("utf-8", "replace")) % size
+    return zlib.crc32(b"name " + name.encode("utf-8", "replace")) % size
 
 
 @lru_cache(maxsize=10_000)
@@ -264,14 +265,15 @@ class Labeller:
 
 
 def fit(pages: list[str]) -> Labeller:
-    """Train on the pages that name their article, each as it is and twice varied."""
+    """Train on the pages that name their article, each as it is and varied, the more often the fewer there are."""
+    copies = max(2, min(20, 4 * SAMPLE_PAGES // max(1, len(pages))))
     random = np.random.default_rng(11)
     examples = []
     for html in pages:
         blocks = blocks_of(html)
         labels = label_by_name(blocks)
         if labels is not None:
-            examples += [(blocks, labels), varied(blocks, labels, random), varied(blocks, labels, random)]
+            examples += [(blocks, labels)] + [varied(blocks, labels, random) for _ in range(copies)]
     model = Labeller()
     if not examples:  # without any page to learn from, a plain one
         parts = [("nav", "Home"), ("article", "Some text of an article."), ("footer", "Contact")] * 3

@@ -271,4 +271,5 @@ def quality_measures(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> Da
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with the columns they came with."""
-    return quality_measures(docs, tuple(docs.columns)).where("kept").select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "lang", "text")
+    return quality_measures(whole, ("document",)).where("kept").select("document.*")
