@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 WINDOW = 13
 #: A document is contaminated when at least one word in so many lies in a benchmark run.
 CLEAN_WORDS_PER_HIT = 20
-SLOTS = 1 << 19
+SLOTS = 1 << 18
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"

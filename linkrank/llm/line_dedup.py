@@ -29,7 +29,7 @@ from linkrank.llm.staging import staged
 SIMILARITY = 0.8
 MIN_WORDS = 5
 #: Words are counted in so many hashed slots, for their order only: a rare word that shares a slot counts as less rare.
-SLOTS = 1 << 20
+SLOTS = 1 << 18
 
 
 def _word_hashes(line: str) -> Column:
@@ -45,9 +45,9 @@ def _slot(h: Column) -> Column:
 def word_frequencies(docs: DataFrame) -> bytes:
     """For each slot of word hashes, how common its words are in all texts: twice the logarithm of their count."""
     words = docs.select(F.explode(F.split("text", r"[ \t\n\x0B\f\r]+")).alias("word"))
-    counted = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count().toPandas()  # SLOTS rows at most
+    counted = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count().toArrow()  # SLOTS rows at most
     levels = np.zeros(SLOTS, np.uint8)
-    levels[counted["slot"]] = np.minimum(63, 2 * np.log2(counted["count"]))
+    levels[counted["slot"].to_numpy()] = np.minimum(63, 2 * np.log2(counted["count"].to_numpy()))
     return levels.tobytes()
 
 

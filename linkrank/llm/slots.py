@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 19
+SLOTS = 1 << 18
 
 
 def slot(key: Column) -> Column:
@@ -22,9 +22,9 @@ def slot(key: Column) -> Column:
 class SlotSet:
     def __init__(self, keys: DataFrame):
         """``keys`` has one column, of 64-bit hashes."""
-        used = keys.select(slot(F.col(keys.columns[0])).alias("slot")).distinct().toPandas()  # SLOTS rows at most
+        used = keys.select(slot(F.col(keys.columns[0])).alias("slot")).distinct().toArrow()  # SLOTS rows at most
         table = np.zeros(SLOTS, np.uint8)
-        table[used["slot"]] = 1
+        table[used["slot"].to_numpy()] = 1
         self.table = F.lit(bytearray(table.tobytes()))
 
     def may_have(self, key: Column) -> Column:
