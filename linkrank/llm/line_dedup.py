@@ -12,9 +12,12 @@ lines then share one of their few rarest words (the prefix), at places and with
 line lengths that leave room for enough common words.  Only such pairs are
 compared in full.
 
-A phrase copied thousands of times with small changes would make pairs of all its
-copies.  So each line is first compared with the earliest line under each of its
-rare words; only lines without a match there are compared with the others.
+A word's lines are held in one pass, in order, and each is compared with the
+``FRAME`` lines before it.  Two 64-bit signatures differ in no more bits than their
+lines differ in words, so nearly all pairs that can't match fall out there.  A phrase
+copied thousands of times with small changes would still make pairs of all its
+copies, so a line first has only its earliest likely match compared in full.  Lines
+that don't match it, or have more lines before them, are then compared with all.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ SIMILARITY = 0.8
 MIN_WORDS = 5
 #: Words are counted in so many hashed slots, for their order only: a rare word that shares a slot counts as less rare.
 SLOTS = 1 << 18
+#: Lines before it that a line is compared with under each rare word, before all others.
+FRAME = 64
 
 
 def _word_hashes(line: str) -> Column:
@@ -71,6 +76,21 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("_key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
 
 
+def _signature(hashes: Column) -> Column:
+    """64 bits, each the parity of the words that fall on it."""
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
+
+
+def _may_match(a: Column, b: Column, similarity: float) -> Column:
+    """Whether lines that share a rare word can have enough words in common, by length, place and signature."""
+    shorter, longer = F.least(a["n"], b["n"]), F.greatest(a["n"], b["n"])
+    needed = F.ceil((a["n"] + b["n"]) * (similarity / (1 + similarity)) - 1e-9)
+    room = F.least(a["n"] - a["p"], b["n"] - b["p"])
+    differing = F.bit_count(a["signature"].bitwiseXOR(b["signature"]))
+    return (shorter >= longer * similarity - 1e-9) & (room >= needed) & (differing <= a["n"] + b["n"] - 2 * needed)
+
+
 def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
     """``(doc, places)``: the lines to remove of each document that has any.
 
@@ -78,41 +98,22 @@ def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_wor
     """
     docs = _keyed(docs.select("doc_id", "text"))
     frequencies = word_frequencies(docs)
-    at = F.struct("_key.doc_id", "place", "_key.text_hash")
-    hashed = _lines(docs).select(at.alias("at"), F.xxhash64("line").alias("line"), _word_hashes("line").alias("words"))
+    at = F.struct("_key.doc_id", "place", "_key.text_hash").alias("at")
+    ordered = _lines(docs).select(at, F.xxhash64("line").alias("line"), _by_rarity(_word_hashes("line"), frequencies).alias("words"))
     n = F.size("words")
-    prefix = F.slice(_by_rarity(F.col("words"), frequencies), F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
-    lines = staged(hashed.select("at", "line", n.alias("n"), prefix.alias("prefix")).where(F.col("n") >= min_words), "lines")
-    firsts = staged(lines.groupBy("line").agg(F.min("at").alias("first")), "first-lines")
-
-    # Distinct lines by rare word, the earliest first; a word of a single line makes no pair.
-    distinct = lines.join(firsts, "line").where("at = first").dropDuplicates(["line"])
-    by_word = Window.partitionBy("word")
-    order = ("doc_id", "place", "line")
-    index = staged(
-        distinct.select("line", "first.doc_id", "first.place", "n", F.posexplode("prefix").alias("p", "word"))
-        .withColumn("rank", F.row_number().over(by_word.orderBy(*order)))
-        .withColumn("lines", F.count("*").over(by_word))
-        .where("lines > 1"),
-        "line-index",
+    prefix = F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
+    measured = ordered.where(n >= min_words).select(
+        "line", F.struct("at", n.alias("n"), _signature(F.col("words")).alias("signature"), prefix.alias("prefix")).alias("first")
     )
+    distinct = staged(measured.groupBy("line").agg(F.min("first").alias("first")).select("line", "first.*"), "distinct-lines")
 
-    def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        a, b = later.alias("a"), earlier.alias("b")
-        shorter, longer = F.least("a.n", "b.n"), F.greatest("a.n", "b.n")
-        room = F.least(F.col("a.n") - F.col("a.p"), F.col("b.n") - F.col("b.p"))
-        needed = F.ceil((F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-9)
-        return (
-            a.join(b, "word")
-            .where((F.col("b.rank") < F.col("a.rank")) & (shorter >= longer * similarity - 1e-9) & (room >= needed))
-            .select("a.line", F.col("b.line").alias("other"))
-            .distinct()
-        )
+    def by_word(lines: DataFrame) -> DataFrame:
+        entry = F.struct("line", "n", "p", "signature").alias("entry")
+        return lines.select("at", "line", "n", "signature", F.posexplode("prefix").alias("p", "word")).select("word", "at", entry)
 
     def matched(candidates: DataFrame) -> DataFrame:
         """The later lines of the pairs that match."""
-        candidates = staged(candidates, "line-pairs")
-        ends = candidates.select("line").union(candidates.select("other")).distinct()
+        ends = staged(candidates.select("line").union(candidates.select("other")).distinct(), "line-pair-ends")
         maybe = SlotSet(ends).may_have(F.col("hash"))  # most lines are in no pair, and stay where they are
         texts = _lines(docs).select(F.xxhash64("line").alias("hash"), F.col("line").alias("text")).where(maybe)
         sets = staged(
@@ -127,12 +128,30 @@ def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_wor
             .select("line").distinct()
         )
 
-    near = staged(matched(pairs(index.where("rank > 1"), index.where("rank = 1"))), "near-lines")
-    rest = index.where("lines > 2 and rank > 2").join(near, "line", "left_anti")
-    near = near.union(matched(pairs(rest, index.where("lines > 2 and rank > 1"))))
-
-    repeated = lines.join(firsts, "line").where("at > first").select("at")
-    changed = firsts.join(near, "line").select(F.col("first").alias("at"))
+    under_word = Window.partitionBy("word").orderBy("at", "entry.line")
+    earlier = F.collect_list("entry").over(under_word.rowsBetween(-FRAME, -1))
+    likely = by_word(distinct).select("entry", earlier.alias("earlier"), F.row_number().over(under_word).alias("rank")).select(
+        F.col("entry.line").alias("line"),
+        F.filter("earlier", lambda b: _may_match(F.col("entry"), b, similarity))["line"].alias("others"),
+        (F.col("rank") > FRAME + 1).alias("beyond"),
+    )
+    likely = staged(
+        likely.where("beyond or size(others) > 0")
+        .groupBy("line", F.get("others", F.lit(0)).alias("other")).agg(F.max(F.expr("beyond or size(others) > 1")).alias("more")),
+        "likely-lines",
+    )
+    near = staged(matched(likely.where("other is not null")), "near-lines")
+
+    # The lines still without a match, against every line before them.
+    untried = likely.where("more").select("line").distinct().join(near, "line", "left_anti")
+    rest = staged(by_word(distinct.join(untried, "line", "left_semi")), "lines-left")
+    a, b = rest.alias("a"), by_word(distinct).where(SlotSet(rest.select("word")).may_have(F.col("word"))).alias("b")
+    pairs = a.join(b, "word").where((F.col("b.at") < F.col("a.at")) & _may_match(F.col("a.entry"), F.col("b.entry"), similarity))
+    near = near.union(matched(staged(pairs.select("a.entry.line", F.col("b.entry.line").alias("other")).distinct(), "line-pairs")))
+
+    places = _lines(docs).select(at, F.xxhash64("line").alias("line"))
+    repeated = places.join(distinct.select("line", F.col("at").alias("first")), "line").where("at > first").select("at")
+    changed = distinct.join(near, "line", "left_semi").select("at")
     return (
         repeated.union(changed).groupBy(F.struct("at.doc_id", "at.text_hash").alias("doc"))
         .agg(F.collect_set("at.place").alias("places"))
