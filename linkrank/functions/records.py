@@ -149,9 +149,14 @@ def parse_rank_tsv(lines: DataFrame, on_malformed: str = "drop", value: str = "v
     raise ValueError(f"on_malformed must be 'drop' or 'fail', got {on_malformed!r}")
 
 
+#: Decimal numbers and infinity; casts alone also take ``1.5f`` and ``0x1p3``.
+_NUMBER = r"(?i)\A\s*[+-]?(inf(inity)?|([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?)\s*\z"
+
+
 def rank_value(rank_text: Column | str = "rank_text") -> Column:
-    """The rank text read as a double: trimmed, null when not a number."""
-    return F.trim(_col(rank_text)).try_cast("double")
+    """The rank text read as a double: trimmed, null when not a decimal number."""
+    text = _col(rank_text)
+    return F.when(text.rlike(_NUMBER), F.trim(text).try_cast("double"))
 
 
 def rank_above(rank_text: Column | str = "rank_text", threshold: float = 0.5, compare: str = "numeric") -> Column:

@@ -9,12 +9,9 @@ before the shuffle and never lands whole in one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linkrank.functions.records import is_edge_line, parse_edges
 
@@ -112,49 +109,20 @@ def approx_distinct_targets(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
     return edges.agg(F.approx_count_distinct("dst", rsd).cast("bigint").alias("targets"))
 
 
-_SUMMARY_SCHEMA = T.StructType([T.StructField("dst", T.StringType()), T.StructField("c", T.LongType())])
-
-
-def _frequent_summary(k: int):
-    """Per-partition frequent-items summary of at most ``k`` counters.
-
-    Exact counts of the partition are reduced by the (k+1)-th largest count
-    and non-positive counters dropped (the Misra-Gries reduction), so each
-    partition ships at most ``k`` rows.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        for b in batches:
-            vc = b["dst"].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is not None and len(counts) > k:
-            counts = counts.sort_values(ascending=False)
-            cut = counts.iloc[k]
-            counts = counts.iloc[:k] - cut
-            counts = counts[counts > 0]
-        if counts is not None and len(counts):
-            yield pd.DataFrame({"dst": counts.index.astype(object), "c": counts.to_numpy().astype("int64")})
-
-    return run
-
-
 def heavy_targets(edges: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
     """``(page, links)`` for targets receiving at least ``share`` of all edges.
 
-    Uses mergeable frequent-items summaries: every partition reduces its
-    targets to ``k = ceil(2/error)`` counters, the summaries are summed per
-    target (at most ``k`` rows per partition are shuffled, whatever the data
-    size).  Each summed estimate undercounts by at most
-    ``N/(k+1) <= error*N/2``.  A target is reported when its estimate is at
-    least ``(share - error/2)*N``: every target with ``share*N`` or more lines
-    is reported, none with fewer than ``(share - error)*N``.
+    A frequent-items sketch of fixed size counts the targets in one pass.  Its
+    estimates are never too low, and too high by at most 3.5 edges in as many
+    as it tracks, which is below ``error`` of all edges.  So every target with
+    ``share`` of the edges or more is reported, and none with less than
+    ``share - error``.
     """
-    k = math.ceil(2 / error)
-    # The number of edges is one scalar; it becomes a literal of the filter.
-    n = edges.count()
-    summaries = edges.select("dst").mapInPandas(_frequent_summary(k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("dst").agg(F.sum("c").alias("c"))
-    return merged.where(F.col("c") >= F.lit((share - error / 2) * n)).select(
-        F.col("dst").alias("page"), F.col("c").cast("bigint").alias("links")
+    tracked = math.ceil(4 / error)
+    most = math.ceil(1 / (share - error))  # no more targets than this can have such a share
+    counted = edges.agg(
+        F.call_function("approx_top_k", F.col("dst"), F.lit(most), F.lit(tracked)).alias("top"), F.count("*").alias("n")
+    )
+    return counted.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * share).select(
+        F.col("item").alias("page"), F.col("count").cast("bigint").alias("links")
     )

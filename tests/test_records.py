@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
-from linkrank.functions.records import keep_ranks_above, parse_edges, parse_rank_tsv, parse_rank_tuples
+from linkrank.functions.records import keep_ranks_above, parse_edges, parse_rank_tsv, parse_rank_tuples, rank_above
 
 # line -> (drop, self_loop, tab_self_loop); None means the line is dropped.
 EDGE_CASES = [
@@ -104,3 +104,9 @@ def test_tsv_parse(spark):
     )
     got = sorted(tuple(r) for r in parse_rank_tsv(lines).collect())
     assert got == [("", "0.9"), ("oak", "1.5"), ("paris, texas", "0.7")]
+
+
+def test_only_decimal_numbers_are_ranks(spark):
+    texts = ["1.5f", "0.7d", "0x1p3", "NaN", "", None, ".9", " 2. ", "1.0E7", "Infinity", "+3"]
+    df = spark.createDataFrame([(t,) for t in texts], "rank_text string")
+    assert [r.rank_text for r in df.where(rank_above()).collect()] == texts[6:]

@@ -23,6 +23,12 @@ EDGE_SINK_CASES = [
 ]
 
 
+def test_edge_lines_quote_only_tabs_and_quotes(spark):
+    rows = [("#c", "a"), ('a\\"b', " x "), ("t\tu", None), ("  ", "back\\slash")]
+    lines = [r.value for r in sinks.edge_tsv_lines(spark.createDataFrame(rows, "src string, dst string")).collect()]
+    assert lines == ["#c\ta", '"a\\\\"b"\tx', '"t\tu"\t', "\tback\\slash"]
+
+
 def test_edge_tsv_sink(spark, scratch):
     edges = spark.createDataFrame([(s, d) for s, d, _ in EDGE_SINK_CASES + EDGE_SINK_CASES[:1]], "src STRING, dst STRING")
     sinks.write_edge_tsv(edges, f"{scratch}/e")
