@@ -7,11 +7,14 @@ order give other sketches, so equal sketches speak for a small edit distance, no
 only for common words.  Of ``SKETCHES`` sketches, two texts that share 80% of their
 shingles miss all with a chance of under one in ten thousand.
 
-Texts with an equal sketch are candidates.  In a large group of copies not every
-pair is compared: each text is compared with the group's hub, the text whose
-sketches are the most common, and with the texts before it when the group is sorted
-by its other sketches.  So candidates grow with the number of texts, not with the
-square of a group.
+Texts with an equal sketch are candidates.  First each text is compared with the
+hub of its group, the text whose sketches are the most common, and with the texts
+before it when the group is sorted by its other sketches.  That joins most copies
+without comparing all pairs of a large group.  Then every pair with an equal sketch
+that is still in different classes is checked by outlines: an outline has a text's
+number of shingles and the parity of the shingles that fall on each of its bits, so
+two outlines differ in no more bits than their texts differ in shingles.  Pairs whose
+outlines leave room for a match are compared too, so no candidate is passed over.
 
 A banded alignment confirms a pair: the longest run of shingles in the same order
 in both texts, none moved further than the band, has to hold ``SIMILARITY`` of the
@@ -22,6 +25,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +42,10 @@ SIMILARITY = 0.8
 SKETCHES = 10
 #: Texts before it that a text is compared with, in each group of an equal sketch.
 NEIGHBOURS = 3
+#: 64-bit words of an outline's parities.  With fewer, more pairs are aligned in full, with equal results.
+OUTLINE = 32
+#: Larger groups of an equal sketch are split into parts of about this many texts, and each pair of parts is a group.
+PART = 2048
 WORDS = Alphabet()
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _TOP = np.uint64((1 << 64) - 1)
@@ -76,6 +84,28 @@ def sketches(shingles: np.ndarray, bounds: np.ndarray, count: int = SKETCHES) ->
     return out
 
 
+def outlines(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The number of different shingles of each row, then their parities."""
+    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    first = labelled(shingles, rows) == shingles
+    rows, shingles = rows[first], shingles[first]
+    out = np.zeros((len(bounds) - 1, 1 + OUTLINE), np.uint64)
+    out[:, 0] = np.bincount(rows, minlength=len(out))
+    word = (shingles >> np.uint64(6)) % np.uint64(OUTLINE)
+    np.bitwise_xor.at(out.ravel(), rows * (1 + OUTLINE) + 1 + word.astype(np.int64), np.uint64(1) << (shingles & np.uint64(63)))
+    return out
+
+
+def may_match(one: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether texts can have enough shingles in common, by their outlines."""
+    both = (one[0] + others[:, 0]).astype(np.int64)
+    room = both - 2 * np.ceil(both * (similarity / (1 + similarity)) - 1e-9).astype(np.int64)
+    out = np.abs(others[:, 0].astype(np.int64) - int(one[0])) <= room
+    at = np.flatnonzero(out)
+    out[at] = np.bitwise_count(others[at, 1:] ^ one[1:]).sum(1, dtype=np.int64) <= room[at]
+    return out
+
+
 def text_keys(words: Words) -> np.ndarray:
     """A hash of each row's words in order."""
     filled = words.counts > 0
@@ -120,9 +150,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = batch.column("row").slice(texts.first, len(texts)).filter(pa.array(filled))
             found = pa.array(sketches(shingles, bounds).view(np.int64).ravel())
             ends = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * SKETCHES)
+            outline = pa.array([x.tobytes() for x in outlines(shingles, bounds)[filled]], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(text_keys(words)[filled].view(np.int64)), pa.ListArray.from_arrays(ends, found)],
-                ["row", "text_key", "sketches"],
+                [ids, pa.array(text_keys(words)[filled].view(np.int64)), pa.ListArray.from_arrays(ends, found), outline],
+                ["row", "text_key", "sketches", "outline"],
             )
 
 
@@ -132,18 +163,23 @@ def _shingle_rows(column: pa.Array) -> Iterator[np.ndarray]:
         yield from (values[i:j] for i, j in zip(bounds[:-1], bounds[1:], strict=True))
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """``(a, b)``: pairs of ``text_key`` to compare; ``texts`` has ``text_key`` and ``sketches``, each key once."""
+def shared_sketches(texts: DataFrame) -> DataFrame:
+    """The texts of each ``bucket`` of an equal sketch; ``texts`` has ``text_key`` and ``sketches``, each key once."""
     turned = F.transform("sketches", lambda s, i: F.struct(
         F.xxhash64(i, s).alias("bucket"),
         F.get("sketches", (i + 1) % SKETCHES).alias("next"), F.get("sketches", (i + 2) % SKETCHES).alias("then"),
     ))
     bucket = Window.partitionBy("bucket")
-    shared = staged(
+    return staged(
         texts.select("text_key", F.explode(turned).alias("x")).select("text_key", "x.*")
         .withColumn("size", F.count("*").over(bucket)).where("size > 1"),
         "sketch-buckets",
     )
+
+
+def first_pairs(shared: DataFrame) -> DataFrame:
+    """``(a, b)``: each text with the hub of its buckets and the texts before it."""
+    bucket = Window.partitionBy("bucket")
     common = shared.groupBy("text_key").agg(F.sum("size").alias("common"))
     ranked = shared.join(common, "text_key")
     hub = F.max(F.struct("common", "text_key")).over(bucket)["text_key"]
@@ -158,24 +194,58 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``(doc_id, text_hash, class_id, class_size)`` for every document.
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers and outlines of the rows of each group; rows come in order of groups."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        numbers = np.stack([batch.column(c).to_numpy() for c in ("group", "text_key", "component", "side")], 1)
+        found = np.frombuffer(b"".join(batch.column("outline").to_pylist()), np.uint64).reshape(-1, 1 + OUTLINE)
+        cuts = np.flatnonzero(numbers[1:, 0] != numbers[:-1, 0]) + 1
+        for i, j in pairwise([0, *cuts.tolist(), len(numbers)]):
+            if held and i < j and held[0][0][0, 0] != numbers[i, 0]:
+                yield tuple(map(np.concatenate, zip(*held, strict=True)))
+                held = []
+            if i < j:
+                held.append((numbers[i:j], found[i:j]))
+    if held:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
-    ``class_id`` is the smallest id of the documents that are copies of each other,
-    linked by pairs of ``similarity`` or more; ``class_size`` counts their rows.
-    Texts with the same words in the same order are always copies.  A text of under
-    five words is one shingle.  A null or empty text, or one of white space, is
-    alone in its class.  ``text_hash`` tells documents with equal ids apart.
-    """
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    row = F.struct("doc_id", "text_hash").alias("row")
-    signed = docs.select(row, "text").mapInArrow(
-        _signatures, f"row struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},text_hash:bigint>, text_key long, sketches array<long>"
+
+def remaining_pairs(shared: DataFrame, classes: DataFrame, outlined: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: all pairs of a bucket that are in different classes and can match by their outlines."""
+    placed = shared.join(classes, F.col("text_key") == F.col("node"), "left").select(
+        "bucket", "text_key", "size", F.coalesce("component", "text_key").alias("component")
     )
-    signed = staged(signed, "signatures")
-    texts = signed.groupBy("text_key").agg(F.min("row").alias("row"), F.any_value("sketches").alias("sketches"))
-    pairs = staged(candidate_pairs(texts), "candidates")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    placed = staged(placed.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
+    wanted = outlined.join(placed.select("text_key").distinct(), "text_key").groupBy("text_key").agg(F.any_value("outline").alias("outline"))
+    parts = F.ceil(F.col("size") / PART).cast("int")
+    dealt = (
+        placed.withColumn("own", F.pmod(F.xxhash64("text_key"), parts).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select(
+            F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
+            "text_key", "component", F.signum(F.col("own") - F.col("other")).cast("long").alias("side"),
+        )
+    )
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers, found in _groups(batches):
+            _, keys, components, sides = numbers.T
+            for i in np.flatnonzero(sides <= 0):
+                # Two parts are compared with each other, a single one with itself.
+                others = np.flatnonzero((components != components[i]) & ((sides > 0) if sides[i] else (keys > keys[i])))
+                others = others[may_match(found[i], found[others], similarity)]
+                if len(others):
+                    a, b = np.full(len(others), keys[i]), keys[others]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
+    return dealt.join(wanted, "text_key").repartition("group").sortWithinPartitions("group").mapInArrow(compared, "a long, b long").distinct()
+
+
+def aligned_pairs(pairs: DataFrame, signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose texts align."""
+    row = F.struct("doc_id", "text_hash").alias("row")
     # One document of each text that is in a pair.
     paired = pairs.select(F.col("a").alias("text_key")).union(pairs.select("b")).distinct()
     chosen = staged(paired.join(signed, "text_key").groupBy("text_key").agg(F.min("row").alias("row")), "paired-texts")
@@ -194,7 +264,29 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
             same = pa.array([aligned_similarity(a, b, similarity) >= similarity for a, b in both], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(same), batch.column("b").filter(same)], ["a", "b"])
 
-    classes = connected_components(compared.mapInArrow(aligned, "a long, b long"))
+    return compared.mapInArrow(aligned, "a long, b long")
+
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``(doc_id, text_hash, class_id, class_size)`` for every document.
+
+    ``class_id`` is the smallest id of the documents that are copies of each other,
+    linked by pairs of ``similarity`` or more; ``class_size`` counts their rows.
+    Texts with the same words in the same order are always copies.  A text of under
+    five words is one shingle.  A null or empty text, or one of white space, is
+    alone in its class.  ``text_hash`` tells documents with equal ids apart.
+    """
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    row = F.struct("doc_id", "text_hash").alias("row")
+    signed = docs.select(row, "text").mapInArrow(
+        _signatures, f"row struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},text_hash:bigint>, text_key long, sketches array<long>, outline binary"
+    )
+    signed = staged(signed, "signatures")
+    shared = shared_sketches(signed.groupBy("text_key").agg(F.any_value("sketches").alias("sketches")))
+    links = staged(aligned_pairs(staged(first_pairs(shared), "candidates"), signed, docs, similarity), "aligned")
+    classes = connected_components(links)
+    rest = staged(remaining_pairs(shared, classes, signed.select("text_key", "outline"), similarity), "candidates")
+    if rest.limit(1).count():
+        classes = connected_components(links.union(aligned_pairs(rest, signed, docs, similarity)))
     members = signed.select("row", "text_key").join(classes, F.col("text_key") == F.col("node"), "left").select(
         "row", F.coalesce("component", "text_key").alias("component")
     )

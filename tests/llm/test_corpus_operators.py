@@ -67,6 +67,20 @@ def test_near_duplicates(docs):
     assert len(left) == len(set(left)) and not {20, 21} & set(left) and {1, 2, 30, 31, 32} <= set(left)
 
 
+def test_near_duplicates_inside_a_family_of_similar_texts(spark, monkeypatch):
+    # Made-up forms: 220 words are the same in all, at places of their own 30 differ.
+    monkeypatch.setattr(order_minhash, "PART", 200)
+    form, texts = prose(7, 250), []
+    for i in range(600):
+        own = form.copy()
+        own[100:130] = [f"own{i}x{j}" for j in range(30)]
+        texts.append(own)
+    for i in range(300):
+        texts.append([*texts[i][:115], "changed", *texts[i][116:]])
+    found = order_minhash.near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i if i < 600 else i - 600 for i in range(900)}
+
+
 def test_aligned_similarity_needs_the_same_order():
     a = np.arange(1, 101, dtype=np.uint64)
     assert order_minhash.aligned_similarity(a, a) == 1
