@@ -3,8 +3,8 @@
 Two lines match when the Jaccard similarity of their word sets is ``SIMILARITY``
 or more.  A line is removed when any earlier line of the corpus matches it, so
 the first of all matching lines stays; lines are ordered by document id, then
-place.  Lines of under ``MIN_WORDS`` different words stay as they are: "Yes." twice
-is no repetition.
+place.  Lines of under ``MIN_WORDS`` different words match only equal lines, as one
+changed word is much of them.  Blank lines always stay.
 
 Equal lines are found by hash.  Other matches come from an exact set-similarity
 join of the distinct lines.  A line's words are ordered by rarity; two matching
@@ -102,10 +102,11 @@ def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_wor
     ordered = _lines(docs).select(at, F.xxhash64("line").alias("line"), _by_rarity(_word_hashes("line"), frequencies).alias("words"))
     n = F.size("words")
     prefix = F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
-    measured = ordered.where(n >= min_words).select(
+    measured = ordered.where(n > 0).select(
         "line", F.struct("at", n.alias("n"), _signature(F.col("words")).alias("signature"), prefix.alias("prefix")).alias("first")
     )
     distinct = staged(measured.groupBy("line").agg(F.min("first").alias("first")).select("line", "first.*"), "distinct-lines")
+    compared = distinct.where(F.col("n") >= min_words)
 
     def by_word(lines: DataFrame) -> DataFrame:
         entry = F.struct("line", "n", "p", "signature").alias("entry")
@@ -130,7 +131,7 @@ def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_wor
 
     under_word = Window.partitionBy("word").orderBy("at", "entry.line")
     earlier = F.collect_list("entry").over(under_word.rowsBetween(-FRAME, -1))
-    likely = by_word(distinct).select("entry", earlier.alias("earlier"), F.row_number().over(under_word).alias("rank")).select(
+    likely = by_word(compared).select("entry", earlier.alias("earlier"), F.row_number().over(under_word).alias("rank")).select(
         F.col("entry.line").alias("line"),
         F.filter("earlier", lambda b: _may_match(F.col("entry"), b, similarity))["line"].alias("others"),
         (F.col("rank") > FRAME + 1).alias("beyond"),
@@ -144,8 +145,8 @@ def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_wor
 
     # The lines still without a match, against every line before them.
     untried = likely.where("more").select("line").distinct().join(near, "line", "left_anti")
-    rest = staged(by_word(distinct.join(untried, "line", "left_semi")), "lines-left")
-    a, b = rest.alias("a"), by_word(distinct).where(SlotSet(rest.select("word")).may_have(F.col("word"))).alias("b")
+    rest = staged(by_word(compared.join(untried, "line", "left_semi")), "lines-left")
+    a, b = rest.alias("a"), by_word(compared).where(SlotSet(rest.select("word")).may_have(F.col("word"))).alias("b")
     pairs = a.join(b, "word").where((F.col("b.at") < F.col("a.at")) & _may_match(F.col("a.entry"), F.col("b.entry"), similarity))
     near = near.union(matched(staged(pairs.select("a.entry.line", F.col("b.entry.line").alias("other")).distinct(), "line-pairs")))
 

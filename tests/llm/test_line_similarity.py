@@ -21,19 +21,22 @@ def test_removes_what_comparing_all_pairs_removes(spark, monkeypatch, frame):
                 line[rng.randrange(len(line))] = f"w{rng.randrange(90)}"
             lines.append(" ".join(line))
         docs.append((i, "\n".join(lines)))
-    docs += [(60, None), (61, ""), (62, "\n \n")]
+    docs += [(60, None), (61, ""), (62, "\n \n"), (63, "Yes.\n\nno no no\nYes."), (64, "no no no\nno no\n\n一行没有空格的文字"), (65, "一行没有空格的文字\nYes")]
 
-    seen, expected = [], {}
+    seen, short, expected = [], set(), {}
     for i, text in docs:
         left = []
         for line in (text or "").split("\n"):
             words = set(line.split())
             if len(words) < line_dedup.MIN_WORDS:
-                left.append(line)
+                if not words or line not in short:
+                    left.append(line)
+                short.add(line)
                 continue
             if not any(5 * len(words & s) >= 4 * len(words | s) for s in seen):
                 left.append(line)
             seen.append(words)
         expected[i] = None if text is None else "\n".join(left)
     got = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert (expected[63], expected[64], expected[65]) == ("Yes.\n\nno no no", "no no\n\n一行没有空格的文字", "Yes")
     assert {r.doc_id: r.text for r in got.collect()} == expected
