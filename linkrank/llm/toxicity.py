@@ -1,10 +1,16 @@
 """Tag toxic spans with a linear-chain conditional random field, and score documents.
 
-Labels come by document.  Words that toxic documents have much more often than
+Labels come by document.  Words that toxic documents have more often than
 clean ones are cues; in the training sample, a cue is labelled toxic in a toxic
 document and harmless in a clean one, and all other words are harmless.  The field
 learns how much a cue's odds count, and how toxic words follow each other.
 
+Forms of a word share evidence through their beginnings.  The toxic share of each
+beginning is drawn towards that of the next shorter one, and a word's towards that of
+its longest beginning, the more so the rarer it is.  So a rare or new form of a toxic
+word is a cue, and a rare word of its own is a weak one.  For training, a document's
+words have the odds that all other documents give them, as unseen texts will.
+
 Between cues all words look alike to the field, so a stretch of them is one step:
 a power of the same transfer matrix.  A text is read whole, at the cost of its cues.
 
@@ -22,13 +28,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.words import Alphabet, Texts, Words, find_words, text_blocks, word_ends
+from linkrank.llm.words import Alphabet, Texts, Words, find_words, mix, text_blocks, word_ends
 
 #: Training takes so many labelled documents at most, of texts up to this length.
 SAMPLE_DOCUMENTS = 8_000
 SAMPLE_LENGTH = 20_000
-#: How unlikely a cue's share of toxic documents has to be by chance, as a log-likelihood ratio.
-MIN_CUE_EVIDENCE = 24.0
+#: Bytes of the beginnings that forms of a word share.
+BEGINNINGS = range(3, 11)
+#: A beginning's or word's share of toxic documents counts like so many documents for the longer ones.
+PRIOR_DOCUMENTS = 12.0
+#: Log odds, against those of all documents, from which a word is a cue.
+MIN_CUE_ODDS = 2.5
 LETTERS = Alphabet(bytes(x for x in range(128) if not chr(x).isalnum()), fold=True)
 STEPS = 50
 #: Texts with more cues, mostly one word over and over, don't train the field.
@@ -50,9 +60,41 @@ class Cues:
     places: np.ndarray
 
 
-def cues_of(words: Words, known: np.ndarray, odds: np.ndarray) -> Cues:
-    at = np.searchsorted(known, words.hashes).clip(max=len(known) - 1)
-    places = np.flatnonzero(known[at] == words.hashes)
+def word_forms(texts: Texts, words: Words) -> np.ndarray:
+    """For each different word, in order of hashes, those of its beginnings, 0 where it is shorter, and its own."""
+    different, first = np.unique(words.hashes, return_index=True)
+    out = np.zeros((len(different), len(BEGINNINGS) + 1), np.uint64)
+    out[:, -1] = different
+    values = np.concatenate((LETTERS.values[texts.data], np.zeros(max(BEGINNINGS), np.uint64)))
+    at, sums = words.starts[first], np.zeros(len(different), np.uint64)
+    ends = texts.offsets[np.searchsorted(texts.offsets, at, "right")]  # the next text may follow without a space
+    longer = np.ones(len(at), bool)
+    for k in range(max(BEGINNINGS)):
+        letter = values[at + k]
+        longer &= (letter != 0) & (at + k < ends)
+        sums = mix(sums * np.uint64(31) + letter)
+        if k + 1 in BEGINNINGS:
+            out[:, BEGINNINGS.index(k + 1)] = np.where(longer, sums, np.uint64(0))
+    return out
+
+
+def log_odds(share: np.ndarray) -> np.ndarray:
+    share = np.clip(share, 1e-6, 1 - 1e-6)
+    return np.log(share / (1 - share))
+
+
+def form_odds(forms: np.ndarray, known: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """The log odds of each word: those of the longest of its forms that is known, or 0."""
+    out = np.zeros(len(forms))
+    for column in forms.T:
+        at = np.searchsorted(known, column).clip(max=len(known) - 1)
+        out = np.where(known[at] == column, odds[at], out)
+    return out
+
+
+def cues_of(words: Words, odds: np.ndarray, chosen: np.ndarray) -> Cues:
+    """The cues are the ``chosen`` words; ``odds`` has those of every word."""
+    places = np.flatnonzero(chosen)
     rows = np.searchsorted(words.bounds, places, "right") - 1
     n = np.bincount(rows, minlength=len(words.counts))
     column = np.arange(len(places)) - np.repeat(np.cumsum(n) - n, n)
@@ -60,7 +102,7 @@ def cues_of(words: Words, known: np.ndarray, odds: np.ndarray) -> Cues:
     out = [np.zeros(shape), np.zeros(shape, np.int64), np.zeros(shape, bool), np.zeros(shape, np.int64)]
     first = column == 0
     before = np.where(first, words.bounds[:-1][rows] - 1, np.concatenate(([0], places[:-1])))
-    for table, values in zip(out, (odds[at[places]], places - before - 1, True, places), strict=True):
+    for table, values in zip(out, (odds[places], places - before - 1, True, places), strict=True):
         table[rows, column] = values
     tails = words.counts.copy()
     last = np.flatnonzero(np.append(rows[1:] != rows[:-1], True)) if len(rows) else np.zeros(0, int)
@@ -167,9 +209,11 @@ class Model:
     field: Field
     curve: np.ndarray
 
-    def judge(self, words: Words) -> tuple[np.ndarray, Cues, np.ndarray]:
+    def judge(self, texts: Texts, words: Words) -> tuple[np.ndarray, Cues, np.ndarray]:
         """Scores, and the cues with their marginals."""
-        cues = cues_of(words, self.known, self.odds)
+        forms = word_forms(texts, words)
+        odds = form_odds(forms, self.known, self.odds)[np.searchsorted(forms[:, -1], words.hashes)]
+        cues = cues_of(words, odds, odds >= MIN_CUE_ODDS)
         marginals, _ = self.field.marginals(cues)
         return 1 / (1 + np.exp(-np.clip(_evidence(marginals) @ self.curve, -30, 30))), cues, marginals
 
@@ -177,23 +221,42 @@ class Model:
 def fit(texts: list[str], toxic: np.ndarray) -> Model:
     """Learn from whole texts and their labels; without both labels every text scores the labels' mean."""
     toxic = np.asarray(toxic, bool)
-    parts = [find_words(t, LETTERS) for t in text_blocks(pa.array(texts, pa.large_string()))]
-    counts = np.concatenate([[0], *[p.counts for p in parts]])
-    words = Words(np.zeros(0), np.concatenate([np.zeros(0, np.uint64), *[p.hashes for p in parts]]), np.cumsum(counts))
-    pairs = np.unique(np.stack([words.rows.astype(np.uint64), words.hashes], 1), axis=0)
-    known, at = np.unique(pairs[:, 1], return_inverse=True)
-    bad = toxic[pairs[:, 0].astype(np.int64)]
-    with_toxic, with_clean = (np.bincount(at[x], minlength=len(known)) for x in (bad, ~bad))
-    odds = np.log((with_toxic + 0.5) / (toxic.sum() + 1)) - np.log((with_clean + 0.5) / ((~toxic).sum() + 1))
-    both, share = with_toxic + with_clean, np.clip(toxic.mean() if len(toxic) else 0.5, 1e-6, 1 - 1e-6)
-    part = lambda n, expected: n * np.log(np.maximum(n, 1e-9) / expected)
-    evidence = 2 * (part(with_toxic, both * share) + part(with_clean, both * (1 - share)))
-    chosen = (odds > 0) & (evidence >= MIN_CUE_EVIDENCE)
-    if not chosen.any():
-        mean = (toxic.sum() + 0.5) / (len(toxic) + 1)
-        return Model(np.zeros(1, np.uint64), np.zeros(1), Field(Field.START), np.array([np.log(mean / (1 - mean)), 0.0, 0.0]))
-    known, odds = known[chosen], odds[chosen]
-    cues = cues_of(words, known, odds)
+    mean = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    base = float(log_odds(mean))
+    parts = [(t, find_words(t, LETTERS)) for t in text_blocks(pa.array(texts, pa.large_string()))]
+    counts = np.concatenate([[0], *[w.counts for _, w in parts]])
+    words = Words(np.zeros(0), np.concatenate([np.zeros(0, np.uint64), *[w.hashes for _, w in parts]]), np.cumsum(counts))
+    forms = np.concatenate([np.zeros((0, len(BEGINNINGS) + 1), np.uint64), *[word_forms(t, w) for t, w in parts]])
+    different, first = np.unique(forms[:, -1], return_index=True)
+    forms, at = forms[first], np.searchsorted(different, words.hashes)
+    rows = words.rows
+    bad = toxic[rows]
+
+    # From the shortest beginning to the word: shares by all documents, and by all but the word's own.
+    share, others = np.full(len(different), mean), np.full(len(at), mean)
+    known, odds, above = [], [], np.zeros(len(different), bool)
+    for column in forms.T:
+        keys, form = np.unique(column, return_inverse=True)
+        form_at = form[at]
+        pairs = np.unique(form_at * len(toxic) + rows)
+        form_of, toxic_of = pairs // max(1, len(toxic)), toxic[pairs % max(1, len(toxic))]
+        n, n_toxic = np.bincount(form_of, minlength=len(keys)), np.bincount(form_of, toxic_of, len(keys))
+        used = column != 0
+        share = np.where(used, (n_toxic[form] + PRIOR_DOCUMENTS * share) / (n[form] + PRIOR_DOCUMENTS), share)
+        left = (n_toxic[form_at] - bad + PRIOR_DOCUMENTS * others) / (n[form_at] - 1 + PRIOR_DOCUMENTS)
+        others = np.where(used[at], left, others)
+        level = log_odds(share) - base
+        # Below a toxic beginning the harmless forms are kept as well, as they are exceptions.
+        kept = used & ((level >= MIN_CUE_ODDS) | above)
+        above = np.where(used, level >= MIN_CUE_ODDS, above)
+        known.append(column[kept])
+        odds.append(level[kept])
+    known, at_known = np.unique(np.concatenate(known), return_index=True)
+    odds = np.concatenate(odds)[at_known]
+    if not (odds >= MIN_CUE_ODDS).any():
+        return Model(np.zeros(1, np.uint64), np.zeros(1), Field(Field.START), np.array([base, 0.0, 0.0]))
+    left = log_odds(others) - base
+    cues = cues_of(words, left, left >= MIN_CUE_ODDS)
     plain = cues.used.sum(1) <= SAMPLE_CUES
     table = lambda x: x[plain][:, :SAMPLE_CUES]
     field = fit_field(Cues(table(cues.odds), table(cues.gaps), cues.tails[plain], table(cues.used), table(cues.places)), toxic[plain])
@@ -236,7 +299,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learned: str, keep: tuple
         for batch in batches:
             for texts in text_blocks(batch.column(len(keep))):
                 words = find_words(texts, LETTERS)
-                score, cues, marginals = model.judge(words)
+                score, cues, marginals = model.judge(texts, words)
                 rows = batch.slice(texts.first, len(texts)).columns[: len(keep)]
                 yield pa.RecordBatch.from_arrays([*rows, pa.array(score), _spans(texts, words, cues, marginals)], [*keep, "score", "spans"])
 

@@ -146,6 +146,14 @@ def test_toxic_words_are_learned_and_placed(spark):
     assert rows[4][1][span.start : span.end] == "badword"
 
 
+def test_new_forms_of_toxic_words_are_found(spark):
+    # Made-up words: each toxic document has a form of "badword" that no other one has.
+    rows = [(i, " ".join([*prose(i, 60), *[f"badword{chr(97 + i % 26)}{chr(97 + i // 26)}"] * (i % 4 == 0)]), int(i % 4 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, docs.select("doc_id", "toxic"), "doc_id % 3 <> 1").collect()}
+    assert all((found[i] >= 0.7) == bool(t) for i, _, t in rows)
+
+
 def test_main_text_of_an_unseen_layout():
     page = "<nav><a href=x>Home</a></nav><article><h1>Title {0}</h1><p>Some text &amp; more of {0}.<p>Second part.</article><footer>f</footer>"
     model = H.fit([page.format(i) for i in range(60)])
