@@ -159,6 +159,12 @@ def rank_value(rank_text: Column | str = "rank_text") -> Column:
     return F.when(text.rlike(_NUMBER), F.trim(text).try_cast("double"))
 
 
+def decimal_rank(rank_text: Column | str = "rank_text") -> Column:
+    """As ``rank_value``, with null for a text that spells infinity."""
+    text = _col(rank_text)
+    return F.when(~text.rlike("(?i)inf"), rank_value(text))
+
+
 def rank_above(rank_text: Column | str = "rank_text", threshold: float = 0.5, compare: str = "numeric") -> Column:
     """Predicate: the record's rank is strictly above ``threshold``.
 

@@ -19,7 +19,7 @@ of increments against a stored table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.links import extract_links, links_up_to
@@ -160,6 +160,20 @@ def category_sizes(edges: DataFrame) -> DataFrame:
     return cats.groupBy(F.col("dst").alias("category")).agg(F.count(F.lit(1)).alias("pages"))
 
 
+def category_top_pages(edges: DataFrame, ranks: DataFrame, top: int = 10) -> DataFrame:
+    """``(category, position, page, rank)``: the ``top`` best-ranked pages of every category.
+
+    A page belongs to the ``category:`` targets that it links to.  Ranks that are
+    equal to nine decimals count as ties and go by the page's code points.  Every task
+    keeps only its own best pages of a category before rows move.
+    """
+    members = edges.where(F.col("dst").startswith("category:")).select("src", "dst").distinct()
+    ranked = members.join(ranks, F.col("src") == F.col("page")).select(F.col("dst").alias("category"), "page", "rank")
+    order = Window.partitionBy("category").orderBy(F.desc(F.round("rank", 9)), "page")
+    best = ranked.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
+    return best.select("category", "position", "page", "rank")
+
+
 def redirect_map(current: DataFrame) -> DataFrame:
     """``(alias, target)``: lower-cased redirect titles and where they point.
 

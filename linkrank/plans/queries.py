@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of the project's tables.
 
 Every function takes ``(spark, tables)``, where ``tables`` is a folder
-holding ``edge_lines``, ``dump_pages``, ``page_xml`` and ``rank_lines`` as
-Parquet, and returns a DataFrame.  Queries that write side outputs (set-aside
+holding ``edge_lines``, ``dump_pages``, ``page_xml``, ``rank_lines`` and
+``rank_runs`` as Parquet, and returns a DataFrame.  Queries that write side outputs (set-aside
 rows, staged files, current tables) write them under a fresh folder of the
 session's shared checkpoint folder unless a location is given, and return
 what they read back from there.
@@ -23,9 +23,12 @@ from linkrank.functions.records import (
     parse_rank_tuples,
 )
 from linkrank.operators import edges as E
+from linkrank.operators import link_history as H
 from linkrank.operators import pagerank as G
 from linkrank.operators import pages as P
-from linkrank.session import scratch_path
+from linkrank.operators.co_linked import co_linked_pages
+from linkrank.operators.link_groups import strongly_linked_groups
+from linkrank.session import scratch_path, stage
 from linkrank.sources import dumps, sinks
 from linkrank.sources import tables as T
 from linkrank.sources.files import landing_lines, read_lines
@@ -112,6 +115,16 @@ def approx_heavy_targets(spark: SparkSession, tables: str) -> DataFrame:
     return E.heavy_targets(_edges(spark, tables))
 
 
+def see_also_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """For every link target, the ten others that most often appear on the same pages."""
+    return co_linked_pages(_edges(spark, tables))
+
+
+def page_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Each page's group of pages that can all reach each other through links."""
+    return strongly_linked_groups(_edges(spark, tables))
+
+
 # ---------------------------------------------------------------------------
 # PageRank over the edge files
 
@@ -172,6 +185,15 @@ def approx_rank_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return G.rank_quantiles(G.pagerank(_edges(spark, tables)))
 
 
+def rank_run_changes(
+    spark: SparkSession, tables: str, old_run: str = "run-20240701", new_run: str = "run-20250101"
+) -> DataFrame:
+    """``(page, old_rank, new_rank, rank_change)`` between two stored ranking runs."""
+    runs = T.rank_runs(spark, tables).where(F.col("run").isin(old_run, new_run)).dropDuplicates(["run", "page"])
+    changes = G.rank_changes(runs.where(F.col("run") == old_run), runs.where(F.col("run") == new_run))
+    return changes.toDF("page", "old_rank", "new_rank", "rank_change")
+
+
 def _split_last(value: str, sep: str) -> tuple:
     # page = text before the last separator, rank = number after it.
     pattern = r"(?s)^(.*)" + sep + r"([^" + sep + r"]*)$"
@@ -319,6 +341,18 @@ def current_category_sizes(spark: SparkSession, tables: str) -> DataFrame:
     return P.category_sizes(P.page_edges(P.latest_revisions(T.dump_pages(spark, tables)), keep=("page_id",)))
 
 
+def best_category_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best-ranked current pages of every category."""
+    pages = P.latest_revisions(T.dump_pages(spark, tables))
+    edges = stage(P.page_edges(pages, lowercase_titles=True), "current-edges")
+    return P.category_top_pages(edges, G.pagerank(edges))
+
+
+def page_link_history(spark: SparkSession, tables: str) -> DataFrame:
+    """When each page gained and lost each link, over the full dump and its increments."""
+    return H.link_history(T.dump_pages(spark, tables))
+
+
 def redirect_resolved_edges(spark: SparkSession, tables: str) -> DataFrame:
     """Current-page edges whose targets are resolved through redirect pages.
 

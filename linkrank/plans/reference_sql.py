@@ -152,6 +152,14 @@ TOP_RANKED_SQL = ranks_sql(
     "FROM r{k} ORDER BY rank DESC, page LIMIT 100",
 )
 
+SEE_ALSO_PAGES_SQL = f"""WITH d AS (SELECT DISTINCT src, dst FROM ({EDGES}) e),
+  n AS (SELECT dst, count(*) AS sources FROM d GROUP BY dst),
+  pairs AS (SELECT a.dst AS page, b.dst AS related, count(*) AS shared FROM d a JOIN d b ON a.src = b.src AND a.dst <> b.dst GROUP BY 1, 2),
+  scored AS (SELECT pairs.*, shared / (x.sources + y.sources - shared) AS score
+             FROM pairs JOIN n x ON page = x.dst JOIN n y ON related = y.dst)
+SELECT page, CAST(row_number() OVER w AS INTEGER) AS position, related, shared, score FROM scored
+WINDOW w AS (PARTITION BY page ORDER BY score DESC, related) QUALIFY row_number() OVER w <= 10"""
+
 # --- dump pages and links -----------------------------------------------------
 
 PAGE_TEXT_SQL = "SELECT title, revision['text']['_VALUE'] AS text FROM dump_pages"
@@ -236,6 +244,29 @@ INCREMENT_RANK_CHANGES_SQL = f"""SELECT coalesce(b.page, a.page) AS page, b.rank
 FROM ({ranks_sql(_SNAPSHOT_EDGES, 10)}) b
 FULL OUTER JOIN ({ranks_sql(f"SELECT src, dst FROM ({CURRENT_PAGE_EDGES_SQL}) c", 10)}) a ON a.page = b.page"""
 
+CATEGORY_TOP_PAGES_SQL = f"""WITH e AS (SELECT DISTINCT {java_lower('src')} AS src, dst FROM ({CURRENT_PAGE_EDGES_SQL}) c),
+  r AS ({CURRENT_PAGE_RANKS_LOWERCASE_TITLES_SQL})
+SELECT dst AS category, CAST(row_number() OVER w AS INTEGER) AS position, page, rank
+FROM e JOIN r ON e.src = r.page WHERE starts_with(dst, 'category:')
+WINDOW w AS (PARTITION BY dst ORDER BY round(rank, 9) DESC, page) QUALIFY row_number() OVER w <= 10"""
+
+_LINK_STRETCHES = f"""WITH texts AS (
+  SELECT page_id, revision['id'] AS id, revision['text']['_VALUE'] AS text FROM dump_pages WHERE revision['id'] IS NOT NULL),
+revisions AS (
+  SELECT page_id, id, row_number() OVER w AS n, lead(id) OVER w AS next_id FROM (SELECT DISTINCT page_id, id FROM texts) x
+  WINDOW w AS (PARTITION BY page_id ORDER BY id)),
+held AS (
+  SELECT *, n - row_number() OVER (PARTITION BY page_id, link ORDER BY n) AS stretch
+  FROM (SELECT DISTINCT page_id, id, unnest({LINKS}) AS link FROM texts WHERE text IS NOT NULL) l
+  JOIN revisions USING (page_id, id))
+SELECT page_id, link, min(id) AS added_in, arg_max(coalesce(next_id, -1), n) AS last_next FROM held GROUP BY page_id, link, stretch"""
+
+PAGE_LINK_HISTORY_SQL = f"""SELECT page_id, link, added_in, nullif(last_next, -1) AS removed_in FROM ({_LINK_STRETCHES}) h"""
+
+RANK_RUN_CHANGES_SQL = """WITH r AS (SELECT DISTINCT run, page, rank FROM rank_runs)
+SELECT coalesce(o.page, n.page) AS page, o.rank AS old_rank, n.rank AS new_rank, n.rank - o.rank AS rank_change
+FROM (SELECT * FROM r WHERE run = 'run-20240701') o FULL JOIN (SELECT * FROM r WHERE run = 'run-20250101') n ON o.page = n.page"""
+
 # --- rank files in landing folders --------------------------------------------
 
 

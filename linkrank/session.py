@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -60,3 +60,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's ``spark.sql.shuffle.partitions`` as an int."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back.
+
+    Cuts the lineage like ``checkpoint()``, survives lost executors, and lets
+    later readers take only the columns they use.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

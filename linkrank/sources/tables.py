@@ -4,6 +4,7 @@
 ``page_xml``    raw ``<page>`` elements with their dump file and byte offset
 ``edge_lines``  raw lines of edge files with file name and line number
 ``rank_lines``  raw lines of rank files with their arrival times
+``rank_runs``   page ranks of past ranking runs
 """
 
 from __future__ import annotations
@@ -31,3 +32,7 @@ def page_xml(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rank_lines")
+
+
+def rank_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "rank_runs")

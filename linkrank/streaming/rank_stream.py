@@ -19,10 +19,10 @@ until stopped; ``None`` runs micro-batches back to back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkrank.functions.records import keep_ranks_above, parse_rank_tsv, parse_rank_tuples
-from linkrank.plans.jobs import edges_to_ranks
+from linkrank.plans.jobs import dump_to_edges, edges_to_ranks
 
 INPUT_FORMATS = ("tuple", "tsv")
 
@@ -35,6 +35,13 @@ def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return reader.load(folder)
 
 
+def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
+    """Set a trigger: ``"available_now"``, an interval, or none."""
+    if trigger == "available_now":
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=trigger) if trigger else writer
+
+
 def _start(
     stream: DataFrame, out: str, checkpoint: str, sep: str, trigger: str | None, name: str | None, trim: bool = True
 ) -> StreamingQuery:
@@ -49,10 +56,7 @@ def _start(
     )
     if name:
         w = w.queryName(name)
-    if trigger == "available_now":
-        w = w.trigger(availableNow=True)
-    elif trigger:
-        w = w.trigger(processingTime=trigger)
+    w = with_trigger(w, trigger)
     return w.start(out)
 
 
@@ -159,12 +163,38 @@ def ranks_to_filtered_stream(
     checkpoint: str,
     threshold: float = 0.5,
     trigger: str | None = None,
+    hand_over: str = "tuple",
+    sep: str = "\t",
 ) -> StreamingQuery:
     """Rank the edge files into ``rank_folder``, then stream it through the filter.
 
-    Page names are written exactly (untrimmed), so they match the ranks.
+    ``hand_over`` is the format of the rank files between the two, ``"tuple"`` or
+    ``"tsv"``, and ``sep`` separates the fields of the output.  Page names are
+    written exactly (untrimmed), so they match the ranks.
     """
-    edges_to_ranks(spark, edges_path, rank_folder, "tuple")
+    edges_to_ranks(spark, edges_path, rank_folder, hand_over)
     return stream_rank_filter(
-        spark, rank_folder, out, checkpoint, "tuple", "\t", threshold, trigger=trigger, trim=False
+        spark, rank_folder, out, checkpoint, hand_over, sep, threshold, trigger=trigger, trim=False
     )
+
+
+def dump_to_filtered_stream(
+    spark: SparkSession,
+    dump_path: str,
+    edges_path: str,
+    rank_folder: str,
+    out: str,
+    checkpoint: str,
+    threshold: float = 0.5,
+    trigger: str | None = None,
+    hand_over: str = "tsv",
+    sep: str = ",",
+    lowercase_titles: bool = True,
+) -> StreamingQuery:
+    """From an XML dump over edge files and rank files to a stream of the best-ranked pages.
+
+    Titles are lower-cased like link targets by default, so that linked pages keep
+    their ranks over the rounds.
+    """
+    dump_to_edges(spark, dump_path, edges_path, lowercase_titles)
+    return ranks_to_filtered_stream(spark, edges_path, rank_folder, out, checkpoint, threshold, trigger, hand_over, sep)

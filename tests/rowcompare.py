@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("edge_lines", "dump_pages", "page_xml", "rank_lines", "part", "lineitem")
+TABLES = ("edge_lines", "dump_pages", "page_xml", "rank_lines", "rank_runs", "part", "lineitem")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
