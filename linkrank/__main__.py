@@ -7,6 +7,11 @@
                                             [--sep SEP] [--threshold X] [--compare numeric|string]
                                             [--trigger "1 second"|available_now]
     python -m linkrank stream-relay         WATCHED OUT CHECKPOINT [--trigger ...]
+    python -m linkrank ranks-to-relay       EDGES WATCHED OUT CHECKPOINT [--trigger ...]
+    python -m linkrank ranks-to-filtered-stream  EDGES WATCHED OUT CHECKPOINT [--hand-over tuple|tsv]
+                                            [--sep SEP] [--threshold X] [--trigger ...]
+    python -m linkrank dump-to-filtered-stream   DUMP EDGES WATCHED OUT CHECKPOINT [as above]
+    python -m linkrank newest-ranks         ARRIVING TABLE CHECKPOINT [--trigger ...]
 
 Locations are Hadoop URIs.  Stream commands run until stopped, or until the
 backlog is drained with ``--trigger available_now``.
@@ -20,7 +25,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from linkrank.plans import jobs
-from linkrank.streaming import rank_stream
+from linkrank.streaming import newest_ranks, rank_stream
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -62,6 +67,27 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("checkpoint")
     s.add_argument("--trigger", default=None)
     s.add_argument("--max-files-per-trigger", type=int, default=None)
+
+    y = sub.add_parser("ranks-to-relay", help="edge files -> rank files -> relayed lines")
+    g = sub.add_parser("ranks-to-filtered-stream", help="edge files -> rank files -> stream of the best-ranked pages")
+    h = sub.add_parser("dump-to-filtered-stream", help="dump -> edge files -> rank files -> stream of the best-ranked pages")
+    h.add_argument("dump")
+    for job in (y, g, h):
+        job.add_argument("edges")
+        job.add_argument("watched")
+        job.add_argument("out")
+        job.add_argument("checkpoint")
+        job.add_argument("--trigger", default=None)
+    for job, hand_over, sep in ((g, "tuple", "\t"), (h, "tsv", ",")):
+        job.add_argument("--hand-over", choices=rank_stream.INPUT_FORMATS, default=hand_over)
+        job.add_argument("--sep", default=sep)
+        job.add_argument("--threshold", type=float, default=0.5)
+
+    n = sub.add_parser("newest-ranks", help="keep a table of every page's newest rank from arriving Parquet files of lines")
+    n.add_argument("arriving")
+    n.add_argument("table")
+    n.add_argument("checkpoint")
+    n.add_argument("--trigger", default=None)
     return p
 
 
@@ -85,6 +111,23 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.watched, args.out, args.checkpoint, args.trigger, args.max_files_per_trigger
         )
         q.awaitTermination()
+    elif args.command == "ranks-to-relay":
+        rank_stream.ranks_to_relay(
+            spark, args.edges, args.watched, args.out, args.checkpoint, args.trigger
+        ).awaitTermination()
+    elif args.command == "ranks-to-filtered-stream":
+        rank_stream.ranks_to_filtered_stream(
+            spark, args.edges, args.watched, args.out, args.checkpoint, args.threshold, args.trigger,
+            args.hand_over, args.sep,
+        ).awaitTermination()
+    elif args.command == "dump-to-filtered-stream":
+        rank_stream.dump_to_filtered_stream(
+            spark, args.dump, args.edges, args.watched, args.out, args.checkpoint, args.threshold, args.trigger,
+            args.hand_over, args.sep,
+        ).awaitTermination()
+    elif args.command == "newest-ranks":
+        lines = newest_ranks.located_line_stream(spark, args.arriving)
+        newest_ranks.keep_newest_ranks(lines, args.table, args.checkpoint, args.trigger).awaitTermination()
     return 0
 
 

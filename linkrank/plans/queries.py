@@ -151,10 +151,13 @@ def first_round_ranks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def edges_with_first_round_ranks(spark: SparkSession, tables: str) -> DataFrame:
-    """Each distinct edge with out-degree and its source's rank after round 1."""
-    edges = _edges(spark, tables)
-    graph = G.link_graph_table(edges)
-    return G.edge_rank_join(graph, G.pagerank(edges, iterations=1))
+    """Each distinct edge with out-degree and its source's rank after round 1.
+
+    The graph is written once; the first round and the join both read it.
+    """
+    graph = graph_with_out_degrees(spark, tables)
+    shares = G.rank_contributions(graph.withColumn("rank", F.lit(1.0)))
+    return G.edge_rank_join(graph, G.rank_damping(G.contribution_sum(shares)))
 
 
 def graph_with_out_degrees(spark: SparkSession, tables: str, location: str | None = None) -> DataFrame:
@@ -306,9 +309,9 @@ def current_page_edges(spark: SparkSession, tables: str, location: str | None =
     """
     raw = T.dump_pages(spark, tables)
     order = P.dump_file_order("dump_file")
-    snapshot = P.latest_revisions(raw.where(order == 0))
+    snapshot = stage(P.latest_revisions(raw.where(order == 0)), "snapshot-pages")
     edges0 = P.page_edges(snapshot, keep=("page_id",))
-    after = P.upsert_pages(snapshot, raw.where(order > 0))
+    after = stage(P.upsert_pages(snapshot, raw.where(order > 0)), "merged-pages")
     merged = P.merge_page_edges(edges0, P.changed_pages(snapshot, after))
     path = location or scratch_path(spark, "current-edges")
     merged.select("page_id", "src", "dst").write.mode("errorifexists").parquet(path)

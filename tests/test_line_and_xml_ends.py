@@ -26,6 +26,21 @@ def test_text_around_comments_and_after_the_page(spark):
     assert {r.k: r.text for r in found}["comment"] == "[[a]][[b]]"
 
 
+def test_cdata_comments_and_instructions(spark):
+    page = "<page><title>t</title><revision><text>{}</text></revision></page>"
+    texts = {
+        "a<![CDATA[b]]><!-- c -->d": "abd",
+        "a<?pi x?>b": "ab",
+        "a<![CDATA[<!-- kept --></page>]]>b": "a<!-- kept --></page>b",
+        "a<!-- <![CDATA[ -->b": "ab",
+        "<![CDATA[x]]>y<![CDATA[<?z?>]]>": "xy<?z?>",
+    }
+    rows = [(text, page.format(text)) for text in texts] + [("empty", "<page/>"), ("empty too", ' <page a="b" />\n')]
+    found = parse_page_elements(spark.createDataFrame(rows, "k string, xml string")).collect()
+    assert all(r.well_formed for r in found)
+    assert {r.k: r.text for r in found} == texts | {"empty": None, "empty too": None}
+
+
 def test_pages_with_one_title_count_twice_in_a_category(spark):
     edges = spark.createDataFrame([Row(page_id=i, src="Same", dst="category:x") for i in (1, 2, 2)])
     assert [tuple(r) for r in category_sizes(edges).collect()] == [("category:x", 2)]

@@ -172,3 +172,16 @@ def test_backlog_is_drained_a_bounded_number_of_files_at_a_time(spark, scratch):
     assert len(batches) == 3 and all(p["numInputRows"] == 2 for p in batches)
     got = sorted(r.page for r in spark.read.schema("page STRING, rank_text STRING").options(sep="\t").csv(f"{scratch}/out").collect())
     assert got == ["p0", "p1", "p2"]
+
+
+def test_dump_to_filtered_stream(spark, scratch):
+    page = "<page><title>{}</title><revision><text>{}</text></revision></page>\n"
+    pages = page.format("A, (b)", "[[Hub]]") + page.format("Hub", "[[a, (b)]]") + page.format("c", "[[hub]] [[rare]]")
+    with open(f"{scratch}/dump.xml", "w") as f:
+        f.write(f"<mediawiki>\n{pages}<page><title>cut off\n</mediawiki>")
+    S.dump_to_filtered_stream(
+        spark, f"{scratch}/dump.xml", f"{scratch}/edges", f"{scratch}/ranks", f"{scratch}/out", f"{scratch}/checkpoint",
+        trigger="available_now",
+    ).awaitTermination()
+    rows = spark.read.schema("page string, rank double").csv(f"{scratch}/out").collect()
+    assert {r.page for r in rows} == {"hub", "a, (b)"} and all(r.rank > 0.5 for r in rows)
