@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm import (
     benchmark_overlap,
+    filter_audit,
     html_blocks,
     interpolated_lm,
     line_dedup,
@@ -19,6 +20,7 @@ from linkrank.llm import (
     order_minhash,
     personal_data,
     quality,
+    quality_ranking,
     secret_ledger,
     toxicity,
 )
@@ -109,3 +111,16 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select(
         "doc_id", F.expr(held_out).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans"
     )
+
+
+def document_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """How good each document is, by pairs of four fifths of the labelled ones."""
+    held_out = _in_part(0, 5)
+    scored = quality_ranking.rank_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"), f"not ({held_out})")
+    predicted = (F.col("score") >= quality_ranking.CUT_SCORE).cast("int")
+    return scored.select("doc_id", F.expr(held_out).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five document filters remove in every order, by source."""
+    return filter_audit.audit_filters(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
