@@ -3,21 +3,19 @@
 Two lines match when the Jaccard similarity of their word sets is ``SIMILARITY``
 or more.  A line is removed when any earlier line of the corpus matches it, so
 the first of all matching lines stays; lines are ordered by document id, then
-place.  Lines of under ``MIN_WORDS`` different words match only equal lines, as one
-changed word is much of them.  Blank lines always stay.
+place.  Blank lines always stay.
 
 Equal lines are found by hash.  Other matches come from an exact set-similarity
 join of the distinct lines.  A line's words are ordered by rarity; two matching
 lines then share one of their few rarest words (the prefix), at places and with
-line lengths that leave room for enough common words.  Only such pairs are
-compared in full.
-
-A word's lines are held in one pass, in order, and each is compared with the
-``FRAME`` lines before it.  Two 64-bit signatures differ in no more bits than their
-lines differ in words, so nearly all pairs that can't match fall out there.  A phrase
-copied thousands of times with small changes would still make pairs of all its
-copies, so a line first has only its earliest likely match compared in full.  Lines
-that don't match it, or have more lines before them, are then compared with all.
+line lengths that leave room for enough common words.  Two 64-bit signatures differ
+in no more bits than their lines differ in words, so nearly all pairs that can't
+match fall out there.  Only the others are compared in full.
+
+Few lines share a rare word.  A word is common in the prefixes only where a phrase is
+copied very often with small changes, which would make pairs of all its copies.  There,
+each line is first compared with the word's first line alone.  Lines that match
+it are settled; the few others are then compared with all lines before them.
 """
 
 from __future__ import annotations
@@ -30,17 +28,31 @@ from linkrank.llm.slots import SlotSet
 from linkrank.llm.staging import staged
 
 SIMILARITY = 0.8
-MIN_WORDS = 5
 #: Words are counted in so many hashed slots, for their order only: a rare word that shares a slot counts as less rare.
 SLOTS = 1 << 18
-#: Lines before it that a line is compared with under each rare word, before all others.
-FRAME = 64
+#: Words that occur about a thousand times or more are common; levels are twice the logarithm of the count.
+COMMON_LEVEL = 20
+_LEVEL_BITS = 57
+
+
+RARE_SPACES = "\t\v\f\r"
+
+
+def _words(text: str) -> Column:
+    """The words of a text, with an empty one between neighbouring spaces.
+
+    Splitting at one character is several times as fast as at a pattern, and most
+    texts have no white space but spaces and line ends.
+    """
+    odd = F.contains(F.col(text), F.lit(RARE_SPACES[0]))
+    for space in RARE_SPACES[1:]:
+        odd = odd | F.contains(F.col(text), F.lit(space))
+    return F.when(odd, F.split(text, r"[ \t\n\x0B\f\r]")).otherwise(F.split(F.replace(F.col(text), F.lit("\n"), F.lit(" ")), " "))
 
 
 def _word_hashes(line: str) -> Column:
     """The different words of a line, as hashes."""
-    words = F.array_remove(F.split(line, r"[ \t\x0B\f\r]+"), "")
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(F.array_remove(_words(line), ""), lambda w: F.xxhash64(w)))
 
 
 def _slot(h: Column) -> Column:
@@ -49,7 +61,7 @@ def _slot(h: Column) -> Column:
 
 def word_frequencies(docs: DataFrame) -> bytes:
     """For each slot of word hashes, how common its words are in all texts: twice the logarithm of their count."""
-    words = docs.select(F.explode(F.split("text", r"[ \t\n\x0B\f\r]+")).alias("word"))
+    words = docs.select(F.explode(_words("text")).alias("word")).where("word <> ''")
     counted = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count().toArrow()  # SLOTS rows at most
     levels = np.zeros(SLOTS, np.uint8)
     levels[counted["slot"].to_numpy()] = np.minimum(63, 2 * np.log2(counted["count"].to_numpy()))
@@ -62,7 +74,7 @@ def _by_rarity(hashes: Column, frequencies: bytes) -> Column:
 
     def leveled(h: Column) -> Column:
         level = F.ascii(F.substr(table, _slot(h) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), 57) + F.shiftrightunsigned(h, 7)
+        return F.shiftleft(level.cast("long"), _LEVEL_BITS) + F.shiftrightunsigned(h, 64 - _LEVEL_BITS)
 
     return F.sort_array(F.transform(hashes, leveled))
 
@@ -76,81 +88,105 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("_key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
 
 
+def _short(word: Column) -> Column:
+    """A word in 32 bits: 0 if it occurs once in the corpus, below 0 if it is common.
+
+    Two words may get one number.  Their lines are then compared for nothing.
+    """
+    level, h = F.shiftrightunsigned(word, _LEVEL_BITS), word.bitwiseAND(0x7FFFFFFE).bitwiseOR(1).cast("int")
+    return F.when(level == 0, 0).when(level >= COMMON_LEVEL, -h).otherwise(h)
+
+
 def _signature(hashes: Column) -> Column:
     """64 bits, each the parity of the words that fall on it."""
     bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
 
-def _may_match(a: Column, b: Column, similarity: float) -> Column:
+def _may_match(similarity: float, a: str = "a", b: str = "b") -> Column:
     """Whether lines that share a rare word can have enough words in common, by length, place and signature."""
-    shorter, longer = F.least(a["n"], b["n"]), F.greatest(a["n"], b["n"])
-    needed = F.ceil((a["n"] + b["n"]) * (similarity / (1 + similarity)) - 1e-9)
-    room = F.least(a["n"] - a["p"], b["n"] - b["p"])
-    differing = F.bit_count(a["signature"].bitwiseXOR(b["signature"]))
-    return (shorter >= longer * similarity - 1e-9) & (room >= needed) & (differing <= a["n"] + b["n"] - 2 * needed)
+    (na, pa, sa), (nb, pb, sb) = ([F.col(f"{side}.{c}") for c in ("n", "p", "signature")] for side in (a, b))
+    needed = F.ceil((na + nb) * (similarity / (1 + similarity)) - 1e-9)
+    differing = F.bit_count(sa.bitwiseXOR(sb))
+    return (
+        (F.least(na, nb) >= F.greatest(na, nb) * similarity - 1e-9)
+        & (F.least(na - pa, nb - pb) >= needed) & (differing <= na + nb - 2 * needed)
+    )
+
+
+def _at() -> Column:
+    """Where a line is, in the order of the corpus."""
+    return F.struct("_key.doc_id", "place", "_key.text_hash")
+
+
+def _distinct_lines(docs: DataFrame, similarity: float) -> DataFrame:
+    """Each line with a word once: hash, first place, number of different words, signature and prefix."""
+    words = _by_rarity(_word_hashes("line"), word_frequencies(docs))
+    filled = _lines(docs).where(F.col("line").rlike(r"[^ \t\x0B\f\r]"))  # a test of the words would find them twice
+    lines = filled.select(_at().alias("at"), F.xxhash64("line").alias("line"), words.alias("words"))
+    n = F.size("words")
+    prefix = F.transform(F.slice("words", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1), _short)
+    first = F.struct("at", n.alias("n"), _signature(F.col("words")).alias("signature"), prefix.alias("prefix"))
+    measured = lines.select("line", first.alias("first"))
+    return staged(measured.groupBy("line").agg(F.min("first").alias("first")).select("line", "first.*"), "distinct-lines")
+
+
+def _later_lines(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The lines that match an earlier one, among the ``pairs`` (``line``, ``other``).
+
+    A line in many pairs is first compared with the earliest of its partners, which
+    settles nearly all, and with the others only if that fails.
+    """
+    pairs = staged(pairs.distinct(), "line-pairs")
+    ends = pairs.select("line").union(pairs.select("other")).distinct()
+    ends = staged(distinct.select("line", "at").join(ends, "line", "left_semi"), "line-pair-ends")
+    place = lambda at: F.xxhash64(F.col(f"{at}.doc_id"), F.col(f"{at}.place"))
+    wanted = SlotSet(ends.select(place("at").alias("place")), 1 << 22)  # most lines are in no pair, and stay where they are
+    texts = _lines(docs).select(_at().alias("found_at"), "line").where(wanted.may_have(place("found_at")))
+    texts = texts.select(F.xxhash64("line").alias("line"), _word_hashes("line").alias("words"))
+    sets = staged(texts.join(ends.select("line"), "line").dropDuplicates(["line"]), "line-words")
+
+    a, b = F.struct("at", "line"), F.struct(F.col("other_at").alias("at"), F.col("other").alias("line"))
+    placed = pairs.join(ends, "line").join(ends.toDF("other", "other_at"), "other")
+    placed = staged(placed.select(F.greatest(a, b)["line"].alias("line"), F.least(a, b).alias("earlier")), "placed-pairs")
+
+    def matching(tried: DataFrame) -> DataFrame:
+        both = F.size(F.array_intersect("words", "other_words"))
+        found = tried.join(sets, "line").join(sets.toDF("other", "other_words"), "other").where(
+            both >= similarity * (F.size("words") + F.size("other_words") - both) - 1e-9
+        )
+        return staged(found.select("line").distinct(), "near-lines")
+
+    near = matching(placed.groupBy("line").agg(F.min("earlier").alias("earlier")).select("line", F.col("earlier.line").alias("other")))
+    rest = placed.join(near, "line", "left_anti").select("line", F.col("earlier.line").alias("other"))
+    return near.union(matching(rest))
 
 
-def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(doc, places)``: the lines to remove of each document that has any.
 
     ``doc`` is the document's id and the hash of its text.
     """
     docs = _keyed(docs.select("doc_id", "text"))
-    frequencies = word_frequencies(docs)
-    at = F.struct("_key.doc_id", "place", "_key.text_hash").alias("at")
-    ordered = _lines(docs).select(at, F.xxhash64("line").alias("line"), _by_rarity(_word_hashes("line"), frequencies).alias("words"))
-    n = F.size("words")
-    prefix = F.slice("words", F.lit(1), n - F.ceil(n * similarity).cast("int") + 1)
-    measured = ordered.where(n > 0).select(
-        "line", F.struct("at", n.alias("n"), _signature(F.col("words")).alias("signature"), prefix.alias("prefix")).alias("first")
-    )
-    distinct = staged(measured.groupBy("line").agg(F.min("first").alias("first")).select("line", "first.*"), "distinct-lines")
-    compared = distinct.where(F.col("n") >= min_words)
-
-    def by_word(lines: DataFrame) -> DataFrame:
-        entry = F.struct("line", "n", "p", "signature").alias("entry")
-        return lines.select("at", "line", "n", "signature", F.posexplode("prefix").alias("p", "word")).select("word", "at", entry)
-
-    def matched(candidates: DataFrame) -> DataFrame:
-        """The later lines of the pairs that match."""
-        ends = staged(candidates.select("line").union(candidates.select("other")).distinct(), "line-pair-ends")
-        maybe = SlotSet(ends).may_have(F.col("hash"))  # most lines are in no pair, and stay where they are
-        texts = _lines(docs).select(F.xxhash64("line").alias("hash"), F.col("line").alias("text")).where(maybe)
-        sets = staged(
-            texts.dropDuplicates(["hash"]).join(ends, F.col("hash") == F.col("line")).select("line", _word_hashes("text").alias("words")),
-            "line-words",
-        )
-        both = F.size(F.array_intersect("words", "other_words"))
-        return (
-            candidates.select("line", "other").join(sets, "line")
-            .join(sets.select(F.col("line").alias("other"), F.col("words").alias("other_words")), "other")
-            .where(both >= similarity * (F.size("words") + F.size("other_words") - both) - 1e-9)
-            .select("line").distinct()
-        )
+    distinct = _distinct_lines(docs, similarity)
+    entries = distinct.select("at", "line", "n", "signature", F.posexplode("prefix").alias("p", "word"))
 
-    under_word = Window.partitionBy("word").orderBy("at", "entry.line")
-    earlier = F.collect_list("entry").over(under_word.rowsBetween(-FRAME, -1))
-    likely = by_word(compared).select("entry", earlier.alias("earlier"), F.row_number().over(under_word).alias("rank")).select(
-        F.col("entry.line").alias("line"),
-        F.filter("earlier", lambda b: _may_match(F.col("entry"), b, similarity))["line"].alias("others"),
-        (F.col("rank") > FRAME + 1).alias("beyond"),
-    )
-    likely = staged(
-        likely.where("beyond or size(others) > 0")
-        .groupBy("line", F.get("others", F.lit(0)).alias("other")).agg(F.max(F.expr("beyond or size(others) > 1")).alias("more")),
-        "likely-lines",
-    )
-    near = staged(matched(likely.where("other is not null")), "near-lines")
+    rare = entries.where("word > 0").drop("at")
+    pairs = rare.alias("a").join(rare.alias("b"), "word").where((F.col("a.line") < F.col("b.line")) & _may_match(similarity))
+    pairs = pairs.select("a.line", F.col("b.line").alias("other"))
+
+    common = staged(entries.where("word < 0"), "common-words")
+    first = common.groupBy("word").agg(F.min(F.struct("at", "line", "n", "p", "signature")).alias("b"))
+    to_first = common.alias("a").join(first, "word").where((F.col("a.line") != F.col("b.line")) & _may_match(similarity))
+    near = _later_lines(docs, distinct, pairs.union(to_first.select("a.line", F.col("b.line").alias("other"))), similarity)
 
-    # The lines still without a match, against every line before them.
-    untried = likely.where("more").select("line").distinct().join(near, "line", "left_anti")
-    rest = staged(by_word(compared.join(untried, "line", "left_semi")), "lines-left")
-    a, b = rest.alias("a"), by_word(compared).where(SlotSet(rest.select("word")).may_have(F.col("word"))).alias("b")
-    pairs = a.join(b, "word").where((F.col("b.at") < F.col("a.at")) & _may_match(F.col("a.entry"), F.col("b.entry"), similarity))
-    near = near.union(matched(staged(pairs.select("a.entry.line", F.col("b.entry.line").alias("other")).distinct(), "line-pairs")))
+    open_lines = common.join(near, "line", "left_anti")
+    rest = open_lines.alias("a").join(common.alias("b"), "word").where((F.col("b.at") < F.col("a.at")) & _may_match(similarity))
+    rest = staged(rest.select("a.line", F.col("b.line").alias("other")), "line-pairs")
+    if not rest.isEmpty():
+        near = near.union(_later_lines(docs, distinct, rest, similarity)).distinct()
 
-    places = _lines(docs).select(at, F.xxhash64("line").alias("line"))
+    places = _lines(docs).select(_at().alias("at"), F.xxhash64("line").alias("line"))
     repeated = places.join(distinct.select("line", F.col("at").alias("first")), "line").where("at > first").select("at")
     changed = distinct.join(near, "line", "left_semi").select("at")
     return (
@@ -159,22 +195,20 @@ def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_wor
     )
 
 
-def remove_repeated_lines(
-    docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS, counts: bool = False
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, counts: bool = False) -> DataFrame:
     """The documents without their repeated lines, with the columns they came with.
 
     ``docs`` needs ``doc_id`` and ``text``.  ``counts`` adds ``n_lines`` and
     ``n_removed``.  Null texts stay null.  A document that loses all its lines
-    stays, with an empty text.
+    stays, with an empty text.  No documents give no rows.
     """
-    found = find_repeated_lines(docs, similarity, min_words)
-    keyed = _keyed(docs)
+    found = find_repeated_lines(docs, similarity)
+    keyed = _keyed(docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text"))
     joined = keyed.join(found.hint("shuffle_hash"), keyed["_key"].eqNullSafe(found["doc"]), "left")
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("places", i)), "\n")
     text = F.when(F.col("places").isNull(), F.col("text")).otherwise(left)
-    columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    columns = [text.alias("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns]
     if counts:
         columns += [F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
                     F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_removed")]

@@ -9,23 +9,32 @@ slots, more rows reach the join, and the result stays the same.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 18
 
 
-def slot(key: Column) -> Column:
-    return F.pmod(key, F.lit(SLOTS)).cast("int")
+def byte_table(table: bytes) -> Column:
+    """A constant of some megabytes for every task.
+
+    As a subquery it is sent once for each job; a literal would also be
+    written out in every description of the plan.
+    """
+    return SparkSession.active().createDataFrame([(bytearray(table),)], "bytes binary").scalar()
+
+
+def slot(key: Column, slots: int = SLOTS) -> Column:
+    return F.pmod(key, F.lit(slots)).cast("int")
 
 
 class SlotSet:
-    def __init__(self, keys: DataFrame):
+    def __init__(self, keys: DataFrame, slots: int = SLOTS):
         """``keys`` has one column, of 64-bit hashes."""
-        used = keys.select(slot(F.col(keys.columns[0])).alias("slot")).distinct().toArrow()  # SLOTS rows at most
-        table = np.zeros(SLOTS, np.uint8)
+        used = keys.select(slot(F.col(keys.columns[0]), slots).alias("slot")).distinct().toArrow()  # ``slots`` rows at most
+        table = np.zeros(slots, np.uint8)
         table[used["slot"].to_numpy()] = 1
-        self.table = F.lit(bytearray(table.tobytes()))
+        self.slots, self.table = slots, byte_table(table.tobytes())
 
     def may_have(self, key: Column) -> Column:
-        return F.substr(self.table, slot(key) + 1, F.lit(1)) == F.lit(bytearray(b"\1"))
+        return F.substr(self.table, slot(key, self.slots) + 1, F.lit(1)) == F.lit(bytearray(b"\1"))

@@ -7,9 +7,9 @@ import pytest
 from linkrank.llm import line_dedup
 
 
-@pytest.mark.parametrize("frame", [1, 64])
-def test_removes_what_comparing_all_pairs_removes(spark, monkeypatch, frame):
-    monkeypatch.setattr(line_dedup, "FRAME", frame)
+@pytest.mark.parametrize("common_level", [0, 6, 20])
+def test_removes_what_comparing_all_pairs_removes(spark, monkeypatch, common_level):
+    monkeypatch.setattr(line_dedup, "COMMON_LEVEL", common_level)
     rng = random.Random(5)
     bases = [[f"w{rng.randrange(60)}" for _ in range(rng.randrange(4, 24))] for _ in range(12)]
     docs = []
@@ -21,22 +21,20 @@ def test_removes_what_comparing_all_pairs_removes(spark, monkeypatch, frame):
                 line[rng.randrange(len(line))] = f"w{rng.randrange(90)}"
             lines.append(" ".join(line))
         docs.append((i, "\n".join(lines)))
-    docs += [(60, None), (61, ""), (62, "\n \n"), (63, "Yes.\n\nno no no\nYes."), (64, "no no no\nno no\n\n一行没有空格的文字"), (65, "一行没有空格的文字\nYes")]
+    docs += [(60, None), (61, ""), (62, "\n \n"), (63, "Yes.\n\nno no no\nYes."), (64, "no no no\nno no\n\n一行没有空格的文字"), (65, "一行没有空格的文字\nYes"),
+             (66, "a b c d\na b c d e\nb a\na b\nx y z"), (67, "z y x x\nz y")]
 
-    seen, short, expected = [], set(), {}
+    seen, expected = [], {}
     for i, text in docs:
         left = []
         for line in (text or "").split("\n"):
             words = set(line.split())
-            if len(words) < line_dedup.MIN_WORDS:
-                if not words or line not in short:
-                    left.append(line)
-                short.add(line)
-                continue
             if not any(5 * len(words & s) >= 4 * len(words | s) for s in seen):
                 left.append(line)
-            seen.append(words)
+            if words:
+                seen.append(words)
         expected[i] = None if text is None else "\n".join(left)
     got = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
-    assert (expected[63], expected[64], expected[65]) == ("Yes.\n\nno no no", "no no\n\n一行没有空格的文字", "Yes")
+    assert (expected[63], expected[64], expected[65]) == ("Yes.\n\nno no no", "\n一行没有空格的文字", "Yes")
+    assert (expected[66], expected[67]) == ("a b c d\nb a\nx y z", "z y")
     assert {r.doc_id: r.text for r in got.collect()} == expected
