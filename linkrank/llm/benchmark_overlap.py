@@ -118,7 +118,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ..
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, with the columns they came with."""
-    marked = docs.withColumn("_text_key", F.xxhash64("text"))
-    bad = benchmark_overlap(marked, benchmark, ("doc_id", "_text_key")).where("contaminated").select("doc_id", "_text_key").distinct()
-    same = marked["doc_id"].eqNullSafe(bad["doc_id"]) & (marked["_text_key"] == bad["_text_key"])
-    return marked.join(bad.hint("shuffle_hash"), same, "left_anti").select(*docs.columns)
+    marked = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text", F.xxhash64("text").alias("key"))
+    bad = benchmark_overlap(marked, benchmark, ("doc_id", "key")).where("contaminated").select("doc_id", "key").distinct()
+    same = marked["doc_id"].eqNullSafe(bad["doc_id"]) & (marked["key"] == bad["key"])
+    return marked.join(bad.hint("shuffle_hash"), same, "left_anti").select("document.*")

@@ -2,9 +2,10 @@
 
 A source's weight is its share of all tokens raised to an exponent and
 normalised: 1 keeps the shares as they are, 0 makes all sources equal.  The
-exponent is found by bisection, as the one whose weights have a wanted entropy,
-or as the smallest (the most even mix) that repeats no source more often than a
-limit allows for the token budget.
+exponent is found by bisection, as the smallest one whose weights have no more than
+a wanted entropy and repeat no source more often than a limit allows for the token
+budget.  By default the entropy lies halfway between that of the plain shares and
+that of equal weights.
 
 The budget is then filled by block permutations.  Documents are dealt to blocks
 of their source by hash; a source's blocks are read in a new random order in each
@@ -21,11 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 REPETITION_LIMIT = 4.0
+#: Where the mix's entropy lies between that of the plain shares (0) and that of equal weights (1).
+EVENNESS = 0.5
 BLOCK_TOKENS = 4_000_000
 MIN_BLOCKS = 64
 #: A list of more blocks than this isn't broadcast.
 BROADCAST_BLOCKS = 100_000
 SEED = 17
+ADDED_COLUMNS = ("mix_tokens", "mix_epoch", "mix_block", "mix_order")
 
 
 def token_count(text: str = "text") -> F.Column:
@@ -48,7 +52,7 @@ def entropy(weights: list[float]) -> float:
 def find_exponent(
     tokens: list[int], budget: int, target_entropy: float | None = None, repetition_limit: float | None = None
 ) -> float:
-    """The exponent (0 to 1) whose weights meet the target, by bisection.
+    """The smallest exponent (0 to 1) whose weights meet the targets, by bisection.
 
     Entropy falls and the largest repetition falls as the exponent rises.  A
     target that no exponent meets gives the nearest end: 0 for an entropy above
@@ -57,9 +61,10 @@ def find_exponent(
     """
     def too_even(exponent: float) -> bool:
         weights = tempered_weights(tokens, exponent)
-        if target_entropy is not None:
-            return entropy(weights) > target_entropy
-        return max(budget * w / n for w, n in zip(weights, tokens, strict=True) if n) > repetition_limit
+        if target_entropy is not None and entropy(weights) > target_entropy + 1e-9:
+            return True
+        repeats = max(budget * w / n for w, n in zip(weights, tokens, strict=True) if n)
+        return repetition_limit is not None and repeats > repetition_limit
 
     if not any(tokens) or not too_even(0.0):
         return 0.0
@@ -70,10 +75,16 @@ def find_exponent(
     return high
 
 
+def mixed_entropy(tokens: list[int], evenness: float) -> float:
+    """The entropy at ``evenness`` of the way from the plain shares to equal weights."""
+    plain, equal = (entropy(tempered_weights(tokens, exponent)) for exponent in (1.0, 0.0))
+    return plain + evenness * (equal - plain)
+
+
 def mix_sources(
     docs: DataFrame,
     budget: int | None = None,
-    target_entropy: float | None = None,
+    evenness: float = EVENNESS,
     repetition_limit: float = REPETITION_LIMIT,
     keep: tuple[str, ...] = ("doc_id", "source"),
     seed: int = SEED,
@@ -85,7 +96,8 @@ def mix_sources(
     document's block in its source's order for that epoch) and ``mix_order``, by
     which a reader sorts to train in mixed order.  ``docs`` needs ``source`` and
     ``text``.  A null source is a source of its own.  Texts without words are
-    never drawn.  Repeated rows are drawn together.
+    never drawn.  Repeated rows are drawn together.  An added column replaces one of
+    ``keep`` with its name.
 
     There must be few enough sources to list them on the driver.
     """
@@ -93,13 +105,15 @@ def mix_sources(
     named = F.struct(F.col("source").isNull().alias("missing"), F.coalesce("source", F.lit("")).alias("name"))
     # The order of documents inside a block.  Equal rows share a place, and are drawn together.
     place = F.xxhash64(F.lit(seed), *[F.col(c) for c in docs.columns if c in ("doc_id", "source", "text")])
-    rows = docs.select(*keep, named.alias("mix_source"), token_count().alias("mix_tokens"), place.alias("place"))
+    rows = docs.select(F.struct(*keep).alias("document"), named.alias("mix_source"), token_count().alias("mix_tokens"), place.alias("place"))
     rows = rows.where("mix_tokens > 0")
     lengths = rows.select("mix_source", "mix_tokens", "place").checkpoint()
     sizes = lengths.groupBy("mix_source").agg(F.sum("mix_tokens").alias("n")).orderBy("mix_source").collect()
     tokens = [r.n for r in sizes]
     budget = sum(tokens) if budget is None else budget
-    weights = tempered_weights(tokens, find_exponent(tokens, budget, target_entropy, repetition_limit)) if tokens else []
+    weights = []
+    if tokens:
+        weights = tempered_weights(tokens, find_exponent(tokens, budget, mixed_entropy(tokens, evenness), repetition_limit))
     parts = [
         (r.mix_source, r.n, float(w * budget), max(MIN_BLOCKS, r.n // BLOCK_TOKENS))
         for r, w in zip(sizes, weights, strict=True)
@@ -140,7 +154,8 @@ def mix_sources(
     blocks = blocks.join(ends, ["mix_source", "block", "mix_epoch"], "left").drop("left")
     if sum(p[3] * (1 + int(p[2] // p[1])) for p in parts) <= BROADCAST_BLOCKS:
         blocks = F.broadcast(blocks)
+    kept = [F.col("document")[c].alias(c) for c in keep if c not in ADDED_COLUMNS]
     return dealt(rows).join(blocks, ["mix_source", "block"]).where("not cut or place <= last_place").select(
-        *keep, "mix_tokens", "mix_epoch", "mix_block",
+        *kept, "mix_tokens", "mix_epoch", "mix_block",
         F.xxhash64(F.lit(seed), "mix_epoch", "mix_block", "place").alias("mix_order"),
     )

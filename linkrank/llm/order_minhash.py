@@ -303,10 +303,10 @@ def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     copies = classes.where("class_size > 1").withColumn("first", first)
     gone = copies.where("struct(doc_id, text_hash) <> first").select("doc_id", "text_hash").distinct()
     twice = copies.where("struct(doc_id, text_hash) = first").groupBy("doc_id", "text_hash").count().where("count > 1")
-    marked = docs.withColumn("_hash", F.xxhash64("text"))
-    match = lambda other: marked["doc_id"].eqNullSafe(other["doc_id"]) & (marked["_hash"] == other["text_hash"])
+    marked = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", F.xxhash64("text").alias("hash"))
+    match = lambda other: marked["doc_id"].eqNullSafe(other["doc_id"]) & (marked["hash"] == other["text_hash"])
     left = marked.join(gone.hint("shuffle_hash"), match(gone), "left_anti")
     again = left.join(twice, match(twice), "left_semi") if twice.limit(1).count() else None
     if again is not None:
-        left = left.join(twice, match(twice), "left_anti").unionByName(again.dropDuplicates(["doc_id", "_hash"]))
-    return left.select(*docs.columns)
+        left = left.join(twice, match(twice), "left_anti").unionByName(again.dropDuplicates(["doc_id", "hash"]))
+    return left.select("document.*")

@@ -33,7 +33,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """As many tokens as the documents have, mixed evenly with no source repeated over four times."""
+    """As many tokens as the documents have, from more even sources, none of them repeated over four times."""
     return mixing.mix_sources(read_table(spark, tables, "documents"))
 
 
