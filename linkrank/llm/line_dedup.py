@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.slots import SlotSet
+from linkrank.llm.slots import SlotSet, byte_table
 from linkrank.llm.staging import staged
 
 SIMILARITY = 0.8
@@ -68,9 +68,8 @@ def word_frequencies(docs: DataFrame) -> bytes:
     return levels.tobytes()
 
 
-def _by_rarity(hashes: Column, frequencies: bytes) -> Column:
-    """Hashes in order of their words' frequency, which takes their top bits."""
-    table = F.lit(bytearray(frequencies))
+def _by_rarity(hashes: Column, table: Column) -> Column:
+    """Hashes in order of their words' frequency, which takes their top bits; ``table`` has the frequencies."""
 
     def leveled(h: Column) -> Column:
         level = F.ascii(F.substr(table, _slot(h) + 1, F.lit(1)).cast("string"))
@@ -103,10 +102,15 @@ def _signature(hashes: Column) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
 
+def _needed(na: Column, nb: Column, similarity: float) -> Column:
+    """The words that matching lines of these lengths have in common at least."""
+    return F.ceil((na + nb) * (similarity / (1 + similarity)) - 1e-9)
+
+
 def _may_match(similarity: float, a: str = "a", b: str = "b") -> Column:
     """Whether lines that share a rare word can have enough words in common, by length, place and signature."""
     (na, pa, sa), (nb, pb, sb) = ([F.col(f"{side}.{c}") for c in ("n", "p", "signature")] for side in (a, b))
-    needed = F.ceil((na + nb) * (similarity / (1 + similarity)) - 1e-9)
+    needed = _needed(na, nb, similarity)
     differing = F.bit_count(sa.bitwiseXOR(sb))
     return (
         (F.least(na, nb) >= F.greatest(na, nb) * similarity - 1e-9)
@@ -121,8 +125,9 @@ def _at() -> Column:
 
 def _distinct_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """Each line with a word once: hash, first place, number of different words, signature and prefix."""
-    words = _by_rarity(_word_hashes("line"), word_frequencies(docs))
     filled = _lines(docs).where(F.col("line").rlike(r"[^ \t\x0B\f\r]"))  # a test of the words would find them twice
+    filled = filled.select("*", byte_table(word_frequencies(docs)).alias("frequencies"))
+    words = _by_rarity(_word_hashes("line"), F.col("frequencies"))
     lines = filled.select(_at().alias("at"), F.xxhash64("line").alias("line"), words.alias("words"))
     n = F.size("words")
     prefix = F.transform(F.slice("words", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1), _short)
@@ -144,15 +149,23 @@ def _later_lines(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, similar
     wanted = SlotSet(ends.select(place("at").alias("place")), 1 << 22)  # most lines are in no pair, and stay where they are
     texts = _lines(docs).select(_at().alias("found_at"), "line").where(wanted.may_have(place("found_at")))
     texts = texts.select(F.xxhash64("line").alias("line"), _word_hashes("line").alias("words"))
-    sets = staged(texts.join(ends.select("line"), "line").dropDuplicates(["line"]), "line-words")
-
-    a, b = F.struct("at", "line"), F.struct(F.col("other_at").alias("at"), F.col("other").alias("line"))
-    placed = pairs.join(ends, "line").join(ends.toDF("other", "other_at"), "other")
+    quarter = lambda k: _signature(F.filter("words", lambda h: F.shiftright(h, 6).bitwiseAND(3) == k)).alias(f"q{k}")
+    sets = texts.join(ends, "line").dropDuplicates(["line"]).select("*", F.size("words").alias("n"), *map(quarter, range(4)))
+    sets = staged(sets, "line-words")
+
+    # Signatures of 256 bits leave hardly a pair that doesn't match.
+    short = sets.drop("words")
+    both = pairs.join(short.select(F.struct("*").alias("a")), F.col("line") == F.col("a.line"))
+    both = both.join(short.select(F.struct("*").alias("b")), F.col("other") == F.col("b.line"))
+    differing = sum(F.bit_count(F.col(f"a.q{k}").bitwiseXOR(F.col(f"b.q{k}"))) for k in range(4))
+    placed = both.where(differing <= F.col("a.n") + F.col("b.n") - 2 * _needed(F.col("a.n"), F.col("b.n"), similarity))
+    a, b = (F.struct(f"{side}.at", f"{side}.line") for side in "ab")
     placed = staged(placed.select(F.greatest(a, b)["line"].alias("line"), F.least(a, b).alias("earlier")), "placed-pairs")
 
     def matching(tried: DataFrame) -> DataFrame:
         both = F.size(F.array_intersect("words", "other_words"))
-        found = tried.join(sets, "line").join(sets.toDF("other", "other_words"), "other").where(
+        words = sets.select("line", "words")
+        found = tried.join(words, "line").join(words.toDF("other", "other_words"), "other").where(
             both >= similarity * (F.size("words") + F.size("other_words") - both) - 1e-9
         )
         return staged(found.select("line").distinct(), "near-lines")
