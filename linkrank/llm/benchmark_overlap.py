@@ -5,23 +5,27 @@ ASCII, and everything beyond ASCII.  A benchmark item is the set of its runs; an
 item with fewer words is one run of all of them.
 
 Documents are scanned where they lie.  Each run is looked up in a hash set of the
-benchmark's runs, a byte string of fixed size that every task gets with the plan;
-only the few runs found there are compared in full, by a join on their words.  A
-larger benchmark lets more runs through to the join, and changes no result.
+benchmark's runs, a byte string that every task gets; only the few runs found there
+are compared in full, by a join on their words.  The set grows with the benchmark up
+to ``MAX_SLOTS`` bytes.  Beyond a few million runs more of the corpus reaches the
+join, and the result stays the same.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.slots import SlotSet, slot
+
 WINDOW = 13
 #: A document is contaminated when at least one word in so many lies in a benchmark run.
 CLEAN_WORDS_PER_HIT = 20
-SLOTS = 1 << 18
+#: Slots of the hash set: about this many for each run, within these bounds.
+SLOTS_PER_RUN = 16
+MIN_SLOTS, MAX_SLOTS = 1 << 18, 1 << 24
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -32,32 +36,32 @@ def normal_words(text: str = "text") -> Column:
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), CAPITALS, SMALL), BETWEEN_WORDS), "")
 
 
-def _slot(words: str, start: Column, length: int) -> Column:
-    """A place in the hash set, from the first, middle and last word of a run."""
-    picked = [F.get(words, start - 1 + j) for j in sorted({0, length // 2, length - 1})]
-    return F.pmod(F.xxhash64(*picked), F.lit(SLOTS)).cast("int")
+def _key(words: str, start: Column, length: Column) -> Column:
+    """A hash of the first, middle and last word of a run, and of its length."""
+    picked = [F.get(words, start - 1 + j) for j in (F.lit(0), F.floor(length / 2).cast("int"), length - 1)]
+    return F.xxhash64(length, *picked)
 
 
-def _starts(words: str, length: int) -> Column:
+def _starts(words: str, length: Column) -> Column:
     last = F.size(words) - length + 1
     return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
-def _run(words: str, start: Column, length: int) -> Column:
+def _run(words: str, start: Column, length: Column) -> Column:
     return F.array_join(F.slice(words, start, length), " ")
 
 
 def benchmark_runs(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``(run, length, slot, items)``: every distinct run and the items that have it."""
+    """``(run, length, key, items)``: every distinct run and the items that have it."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), normal_words().alias("words"))
     runs = [
         items.where(F.size("words") >= n if n == window else F.size("words") == n)
-        .select("item", "words", F.explode(_starts("words", n)).alias("start"))
-        .select("item", _run("words", F.col("start"), n).alias("run"), F.lit(n).alias("length"),
-                _slot("words", F.col("start"), n).alias("slot"))
+        .select("item", "words", F.explode(_starts("words", F.lit(n))).alias("start"))
+        .select("item", _run("words", F.col("start"), F.lit(n)).alias("run"), F.lit(n).alias("length"),
+                _key("words", F.col("start"), F.lit(n)).alias("key"))
         for n in range(1, window + 1)
     ]
-    return reduce(DataFrame.unionByName, runs).groupBy("run", "length", "slot").agg(F.collect_set("item").alias("items"))
+    return reduce(DataFrame.unionByName, runs).groupBy("run", "length", "key").agg(F.collect_set("item").alias("items"))
 
 
 def _covered(intervals: Column) -> Column:
@@ -80,26 +84,23 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ..
     a row, repeated ones too.
     """
     runs = benchmark_runs(benchmark.where("item_id is not null"), window).checkpoint()
-    # At most SLOTS numbers, however large the benchmark is.
-    used = runs.select("length", "slot").distinct().groupBy("length").agg(F.collect_list("slot").alias("slots")).collect()
-    table = np.zeros(SLOTS, np.uint8)
-    for row in used:
-        table[row.slots] = 1
-    known = F.lit(bytearray(table.tobytes()))
-
-    def found(length: int) -> Column:
-        hit = lambda i: F.substr(known, _slot("words", i, length) + 1, F.lit(1)) == F.lit(bytearray(b"\1"))
+    lengths = {row.length: row["count"] for row in runs.groupBy("length").count().collect()}  # at most ``window`` rows
+    slots = 1 << (SLOTS_PER_RUN * sum(lengths.values())).bit_length()
+    wanted = SlotSet(runs.select("key"), min(MAX_SLOTS, max(MIN_SLOTS, slots)))
+
+    def found(length: Column) -> Column:
+        hit = lambda i: F.substr("known", slot(_key("words", i, length), wanted.slots) + 1, F.lit(1)) == F.lit(bytearray(b"\1"))
         return F.transform(
             F.filter(_starts("words", length), hit),
-            lambda i: F.struct(i.alias("start"), F.lit(length).alias("length"), _run("words", i, length).alias("run")),
+            lambda i: F.struct(i.alias("start"), length.alias("length"), _run("words", i, length).alias("run")),
         )
 
-    lengths = sorted(row.length for row in used)
+    # ``known`` is named once below, so that it stays a constant and is not copied into every row.
     scanned = docs.select(
-        F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("row_id"), normal_words().alias("words")
-    ).select(
+        F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("row_id"), normal_words().alias("words"),
+    ).select("*", wanted.table.alias("known")).select(
         "row", "row_id", F.size("words").cast("long").alias("n_words"),
-        (F.concat(*map(found, lengths)) if lengths else F.expr("cast(array() as array<struct<start int, length int, run string>>)")).alias("found"),
+        F.flatten(F.transform(F.array(*map(F.lit, sorted(lengths))).cast("array<int>"), found)).alias("found"),
     )
     matched = (
         scanned.select("row", "row_id", "n_words", F.explode_outer("found").alias("found"))

@@ -31,8 +31,6 @@ SAMPLE_LENGTH = 40_000
 EPOCHS = 12
 HIDDEN = 12
 PATH_SIZE, WORD_SIZE = 256, 32
-#: Words of a block that its vector takes; its text is always whole.
-VECTOR_WORDS = 24
 BATCH_PAGES = 64
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>""", re.S)
@@ -160,9 +158,8 @@ def vectors(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), PATH_SIZE + WORD_SIZE + 2), np.float32)
     for row, b in zip(out, blocks, strict=True):
         row[:PATH_SIZE] = _path_vector(b.path)
-        words = b.text[: 40 * VECTOR_WORDS].split()[:VECTOR_WORDS]
-        for word in words:
-            row[PATH_SIZE + _place(word, WORD_SIZE)] += 1 / len(words)
+        places = [_place(word, WORD_SIZE) for word in b.text.split()]
+        row[PATH_SIZE:-2] = np.bincount(places, minlength=WORD_SIZE) / len(places)
         row[-2:] = np.log1p(len(b.text)) / 8, b.link
     return out
 
@@ -283,6 +280,14 @@ def fit(pages: list[str]) -> Labeller:
     return model
 
 
+def _sample(pages: DataFrame) -> list[str]:
+    """The different pages with the smallest hashes, ``SAMPLE_PAGES`` at most; only they reach the driver."""
+    hashed = pages.where(F.length("html") <= SAMPLE_LENGTH).select("html", F.xxhash64("html").alias("h"))
+    least = [r.h for r in hashed.select("h").distinct().orderBy("h").limit(SAMPLE_PAGES).collect()]
+    chosen = hashed.where(F.col("h").isin(least)).groupBy("h").agg(F.min("html").alias("html"))
+    return [r.html for r in chosen.orderBy("h").collect()]
+
+
 def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """The columns ``keep`` of every page, and its main ``text``: one line for each block.
 
@@ -290,9 +295,7 @@ def extract_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -
     white space in a block is one space.  A null, empty or broken page gives the
     text that it has, or an empty one.  Every row gives a row, repeated ones too.
     """
-    order = F.xxhash64("html")
-    sample = pages.where(F.length("html") <= SAMPLE_LENGTH).select("html", order.alias("h")).orderBy("h", "html").limit(SAMPLE_PAGES)
-    model = fit([r.html for r in sample.collect()])
+    model = fit(_sample(pages))
     kept = pages.select(*keep)
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

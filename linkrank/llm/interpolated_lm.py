@@ -27,7 +27,9 @@ from linkrank.llm.staging import staged
 from linkrank.llm.words import Alphabet, find_words, mix, text_blocks
 from linkrank.session import scratch_path, shuffle_partitions
 
-PACKED_BYTES = 4 << 20
+PACKED_BYTES = 8 << 20
+#: A list adds up the tokens and pairs of about so many blocks' worth of text.
+BLOCKS_PER_LIST = 8
 TOKENS = Alphabet(fold=True)
 END = np.uint64(0x5851F42D4C957F2D)
 LEVELS = 24
@@ -137,7 +139,7 @@ def score_documents(docs: DataFrame, learned: str, keep: tuple[str, ...] = ("doc
 
     packed = rows.mapInArrow(_packed, f"block long, row array<{row}>, learned array<boolean>, text array<string>")
     texts = bucketed(packed, "texts")
-    lists = 1 << max(4, texts.select("block").count().bit_length())
+    lists = 1 << max(4, (texts.select("block").count() // BLOCKS_PER_LIST).bit_length())
     shift = np.uint64(64 - lists.bit_length() + 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +161,7 @@ def score_documents(docs: DataFrame, learned: str, keep: tuple[str, ...] = ("doc
         known, at = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(at, counts, len(known))
         alone = totals[(known & np.uint64(1)) == 1]
-        out = np.split(totals[at].astype(np.uint32), np.cumsum([len(k) for k in keys])[:-1])
+        out = np.split(totals[at].astype(np.uint64), np.cumsum([len(k) for k in keys])[:-1])
         first = np.arange(len(keys)) == 0
         return pa.table({
             "block": table["block"], "list": table["list"], "totals": pa.array([x.tobytes() for x in out], pa.binary()),
@@ -176,7 +178,7 @@ def score_documents(docs: DataFrame, learned: str, keep: tuple[str, ...] = ("doc
 
     def counted(batch: pa.RecordBatch) -> Iterator[tuple[int, Tokens, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
         for i, tokens in _blocks_of(batch):
-            totals = np.frombuffer(b"".join(batch.column("totals")[i].as_py()), np.uint32).astype(np.float64)
+            totals = np.frombuffer(b"".join(batch.column("totals")[i].as_py()), np.uint64).astype(np.float64)
             yield i, tokens, tokens.answered(totals)
 
     def bin_deleted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

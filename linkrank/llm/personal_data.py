@@ -89,6 +89,36 @@ KINDS = (
 )
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
+#: Appending to an array copies it, so long arrays are summed up in parts of this size.
+PART = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once for all places that use it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _short_running_sum(numbers: Column) -> Column:
+    def add(sums: Column, x: Column) -> Column:
+        return F.concat(sums, F.array(F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0)) + x))
+
+    return F.aggregate(numbers, F.array().cast("array<int>"), add)
+
+
+def running_sum(numbers: Column) -> Column:
+    """The sum of an array's numbers up to each of them, in about linear time."""
+
+    def joined(parts: Column) -> Column:
+        totals = _short_running_sum(F.transform(parts, lambda p: F.coalesce(F.get(p, F.size(p) - 1), F.lit(0))))
+        return _with(totals, lambda before: F.flatten(F.transform(
+            parts, lambda p, i: _with(F.coalesce(F.get(before, i - 1), F.lit(0)), lambda start: F.transform(p, lambda x: x + start))
+        )))
+
+    def split(all_numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_numbers), F.lit(1)), F.lit(PART))
+        return F.transform(starts, lambda i: _short_running_sum(F.slice(all_numbers, i, F.lit(PART))))
+
+    return _with(_with(numbers, split), joined)
 
 
 def spans_of(kind: Kind, text: str) -> Column:
@@ -96,25 +126,24 @@ def spans_of(kind: Kind, text: str) -> Column:
     pattern, none = F.lit(kind.pattern), F.array().cast(SPANS)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["before"])
-        end = start + F.length(x["match"])
+    def span(x: Column) -> Column:
         near = F.lower(F.concat(F.right(x["before"], F.lit(CONTEXT)), F.lit(" "), F.left(x["after"], F.lit(CONTEXT))))
         score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near.rlike(rf"\b(?:{kind.words})"), CONTEXT_BONUS).otherwise(0.0))
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        good = kind.check(x["match"]) & (score >= MIN_SCORE)
-        return F.struct(
-            end.alias("at"), F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).cast(SPANS).alias("spans")
+        found = F.struct(
+            F.lit(kind.name).alias("kind"), (x["end"] - F.length(x["match"])).alias("start"), x["end"].alias("end"), score.alias("score")
         )
+        return F.when(kind.check(x["match"]) & (score >= MIN_SCORE), found)
+
+    def placed(found: Column) -> Column:
+        ends = running_sum(F.transform(found["match"], lambda m, i: F.length(m) + F.length(F.get(found["between"], i))))
+        return F.array_compact(F.transform(F.arrays_zip(
+            found["between"].alias("before"), found["match"].alias("match"),
+            F.slice(found["between"], F.lit(2), F.size(found["match"])).alias("after"), ends.alias("end"),
+        ), lambda x: F.when(x["match"].isNotNull(), span(x)))).cast(SPANS)
 
-    between = F.split(text, kind.pattern, -1)
-    found = F.arrays_zip(
-        F.slice(between, F.lit(1), F.size(between) - 1).alias("before"), matches.alias("match"),
-        F.slice(between, F.lit(2), F.size(between) - 1).alias("after"),
-    )
-    placed = F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
+    found = _with(F.struct(F.split(text, kind.pattern, -1).alias("between"), matches.alias("match")), placed)
     possible = F.contains(F.col(text), F.lit(kind.needs)) if kind.needs else F.lit(True)
-    return F.when(possible & (F.regexp_instr(text, pattern) > 0), placed).otherwise(none)
+    return F.when(possible & (F.regexp_instr(text, pattern) > 0), found).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
