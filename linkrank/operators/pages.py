@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.links import extract_links, links_up_to
+from linkrank.functions.links import extract_links, find_links, links_up_to, lowercase_links
 
 CURRENT_PAGE_COLUMNS = ("page_id", "title", "ns", "redirect", "revision_id", "revision_time", "text")
 
@@ -111,6 +111,19 @@ def latest_revisions(raw_pages: DataFrame) -> DataFrame:
     return _keep_latest(_current_rows(raw_pages)).drop("file_order")
 
 
+def newest_revision_rows(raw_pages: DataFrame) -> DataFrame:
+    """All rows ``(page_id, title, redirect, text)`` that carry their page's largest revision id.
+
+    Rows that tie all stay, unlike in ``latest_revisions``.  Rows without a page id or
+    revision id never count.
+    """
+    rows = raw_pages.select(
+        "page_id", F.col("revision.id").alias("revision_id"), "title", "redirect", F.col("revision.text._VALUE").alias("text")
+    ).where("page_id is not null and revision_id is not null")
+    newest = rows.groupBy("page_id").agg(F.max("revision_id").alias("revision_id"))
+    return rows.join(newest, ["page_id", "revision_id"], "left_semi").drop("revision_id")
+
+
 def upsert_pages(current: DataFrame, increments: DataFrame, increment_order: int | None = None) -> DataFrame:
     """Merge increment dump rows into a stored current-page table.
 
@@ -174,6 +187,27 @@ def category_top_pages(edges: DataFrame, ranks: DataFrame, top: int = 10) -> Dat
     return best.select("category", "position", "page", "rank")
 
 
+def link_labels(pages: DataFrame) -> DataFrame:
+    """``(label, target, pages, share)``: what each wording of a link leads to, and how often.
+
+    ``pages`` has ``page_id`` and ``text``.  A link shows the text after its first ``|``,
+    or its target without one, less the spaces and tabs around it.  ``pages`` counts the pages with
+    such a link, and ``share`` is their part among all targets of the label.  Links to
+    sections and namespaces, categories included, and empty labels don't count.
+    """
+    found = F.transform(lowercase_links(find_links("text")), lambda link: F.struct(
+        F.substring_index(link, "|", 1).alias("target"),
+        F.when(F.contains(link, F.lit("|")), F.substring(link, F.instr(link, F.lit("|")) + 1, F.length(link))).otherwise(link).alias("label"),
+    ))
+    links = pages.select("page_id", F.explode_outer(F.array_distinct(found)).alias("link")).select(
+        "page_id", F.btrim("link.label", F.lit(" \t")).alias("label"), "link.target"
+    )
+    links = links.where("label <> '' and target <> '' and not contains(target, '#') and not contains(target, ':')")
+    counted = links.distinct().groupBy("label", "target").agg(F.count("*").alias("pages"))
+    totals = counted.groupBy("label").agg(F.sum("pages").alias("total"))
+    return counted.join(totals, "label").select("label", "target", "pages", (F.col("pages") / F.col("total")).alias("share"))
+
+
 def redirect_map(current: DataFrame) -> DataFrame:
     """``(alias, target)``: lower-cased redirect titles and where they point.
 

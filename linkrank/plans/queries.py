@@ -26,8 +26,11 @@ from linkrank.operators import edges as E
 from linkrank.operators import link_history as H
 from linkrank.operators import pagerank as G
 from linkrank.operators import pages as P
+from linkrank.operators.clicks import click_distances
 from linkrank.operators.co_linked import co_linked_pages
 from linkrank.operators.link_groups import strongly_linked_groups
+from linkrank.operators.rank_sources import rank_sources
+from linkrank.operators.redirects import redirect_destinations
 from linkrank.session import scratch_path, stage
 from linkrank.sources import dumps, sinks
 from linkrank.sources import tables as T
@@ -184,6 +187,11 @@ def best_ranked_pages(spark: SparkSession, tables: str) -> DataFrame:
     return G.top_ranked(G.pagerank(_edges(spark, tables)), 100)
 
 
+def best_rank_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten links that each page of the edge files owes the most rank to."""
+    return rank_sources(_edges(spark, tables))
+
+
 def approx_rank_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return G.rank_quantiles(G.pagerank(_edges(spark, tables)))
 
@@ -356,6 +364,22 @@ def page_link_history(spark: SparkSession, tables: str) -> DataFrame:
     return H.link_history(T.dump_pages(spark, tables))
 
 
+def wording_targets(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages each link label of the current pages leads to, to resolve names in new text."""
+    return P.link_labels(P.newest_revision_rows(T.dump_pages(spark, tables)))
+
+
+def followed_redirects(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every current redirect ends, to mend double, dangling and circular ones."""
+    return redirect_destinations(P.newest_revision_rows(T.dump_pages(spark, tables)))
+
+
+def clicks_from_page(spark: SparkSession, tables: str, start: str = "1903 wesdosha irdelelvo") -> DataFrame:
+    """The fewest clicks from one page to every other of the current wiki; null if readers can't get there."""
+    pages = stage(P.newest_revision_rows(T.dump_pages(spark, tables)), "current-rows")
+    return click_distances(pages.select(F.lower("title").alias("page")), P.page_edges(pages, lowercase_titles=True), start)
+
+
 def redirect_resolved_edges(spark: SparkSession, tables: str) -> DataFrame:
     """Current-page edges whose targets are resolved through redirect pages.
 
