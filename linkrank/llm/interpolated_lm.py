@@ -27,9 +27,9 @@ from linkrank.llm.staging import staged
 from linkrank.llm.words import Alphabet, find_words, mix, text_blocks
 from linkrank.session import scratch_path, shuffle_partitions
 
-PACKED_BYTES = 8 << 20
-#: A list adds up the tokens and pairs of about so many blocks' worth of text.
-BLOCKS_PER_LIST = 8
+PACKED_BYTES = 4 << 20
+#: A list adds up the tokens and pairs of so many blocks' worth of text at most; a task holds a whole list.
+BLOCKS_PER_LIST = 4
 TOKENS = Alphabet(fold=True)
 END = np.uint64(0x5851F42D4C957F2D)
 LEVELS = 24
@@ -39,6 +39,11 @@ ROUNDS = 60
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def list_count(blocks: int) -> int:
+    """Into how many lists the tokens and pairs are dealt, a power of two."""
+    return 1 << max(4, (blocks // BLOCKS_PER_LIST).bit_length())
+
+
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents, one to a row, each under a number of its own."""
     for batch in batches:
@@ -139,7 +144,7 @@ def score_documents(docs: DataFrame, learned: str, keep: tuple[str, ...] = ("doc
 
     packed = rows.mapInArrow(_packed, f"block long, row array<{row}>, learned array<boolean>, text array<string>")
     texts = bucketed(packed, "texts")
-    lists = 1 << max(4, (texts.select("block").count() // BLOCKS_PER_LIST).bit_length())
+    lists = list_count(texts.select("block").count())
     shift = np.uint64(64 - lists.bit_length() + 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

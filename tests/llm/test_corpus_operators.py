@@ -118,6 +118,11 @@ def test_language_model_prefers_known_order(spark, docs):
     assert found[30].n_tokens == 1 and found[100].n_known == 41
 
 
+def test_language_model_lists_stay_small():
+    for blocks in (1, 100, 118, 236, 7_000, 60_000):
+        assert blocks * interpolated_lm.PACKED_BYTES / interpolated_lm.list_count(blocks) <= 16 << 20
+
+
 def test_personal_data_with_checks_and_context(spark):
     # The numbers and names are made up for the test; the account number is a published example.
     text = "é a.b@c.example, 10.0.0.300 10.0.0.30 card 4111 1111 1111 1111 or 4111 1111 1111 1112 call +1 (555) 010-9999; IBAN GB82 WEST 1234 5698 7654 32 123-45-6789"
