@@ -2,11 +2,15 @@
 
 A Bradley-Terry model gives every document a strength; the better of two is the
 stronger one with the logistic probability of their difference.  The strength is a
-weighted sum of measures of the text's style, and the weights are learnt from
+weighted sum of measures of the text's style, and the weights are learnt from all
 pairs of a good and a bad document by logistic loss on the difference of their
 measures.  What all documents have in common cancels out in a pair, so unequal
 numbers of good and bad labels don't shift the ranking.
 
+A million labels make billions of pairs, but how much a pair counts depends on two
+strengths alone.  Documents of nearly equal strength are therefore summed up first,
+and the sums are paired.
+
 A ranking has no cut of its own.  It is put at the quantile of the strengths that
 matches the share of bad documents among those learnt from.  A document's score is the
 chance that it is better than one at the cut, moved so that the cut scores ``CUT_SCORE``.
@@ -19,16 +23,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.staging import staged
 from linkrank.llm.words import Alphabet, Texts, find_words, repeated, row_salt, text_blocks, windows
+from linkrank.operators.numbering import number_without_gaps
 
-#: Training takes so many labelled documents at most, and so many pairs of them.
-SAMPLE_DOCUMENTS = 20_000
-PAIRS = 60_000
 CUT_SCORE = 0.3
 PENALTY = 1e-3
+#: Documents are summed up in bins of strength, so many to a unit and so many in all; the outer ones are open.
+BINS_PER_UNIT = 16
+BINS = 1024
+#: Measures are summed as whole numbers of this fraction, so that the order of rows changes nothing.
+FRACTION = 1 << 14
 
 WORDS = Alphabet()
 #: Classes of bytes whose shares of a text are measured.
@@ -75,55 +83,99 @@ class Ranking:
     weights: np.ndarray
     cut: float
 
-    def scores(self, measures: np.ndarray) -> np.ndarray:
-        at_cut = np.log(CUT_SCORE / (1 - CUT_SCORE))
-        return 1 / (1 + np.exp(-np.clip(measures @ self.weights - self.cut + at_cut, -30, 30)))
-
+    def strength(self) -> Column:
+        return sum((F.col("measures")[i] * float(w) for i, w in enumerate(self.weights)), F.lit(0.0))
 
-def learn(measures: np.ndarray, good: np.ndarray) -> Ranking:
-    """Weights by Newton's method; without both labels every document scores the same side of the cut."""
-    better, worse = measures[good], measures[~good]
-    if not len(better) or not len(worse):
-        return Ranking(np.zeros(measures.shape[1]), -3.0 if len(better) else 3.0)
-    draw = np.random.default_rng(0)
-    pairs = better[draw.integers(len(better), size=PAIRS)] - worse[draw.integers(len(worse), size=PAIRS)]
-    weights = np.zeros(measures.shape[1])
-    for _ in range(25):
-        wrong = 1 / (1 + np.exp(np.clip(pairs @ weights, -30, 30)))
-        slope = pairs.T @ wrong / PAIRS - PENALTY * weights
-        bend = (pairs.T * (wrong * (1 - wrong))) @ pairs / PAIRS + PENALTY * np.eye(len(weights))
-        weights += np.linalg.solve(bend, slope)
-    return Ranking(weights, float(np.quantile(measures @ weights, (~good).mean(), method="midpoint")))
+    def score(self) -> Column:
+        above = self.strength() - self.cut
+        at_cut = float(np.log(CUT_SCORE / (1 - CUT_SCORE)))
+        score = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), above + at_cut))))
+        return F.when(above == 0, CUT_SCORE).otherwise(score)
 
 
-def _measured(docs: DataFrame, columns: str, per_block, keep: tuple[str, ...]) -> DataFrame:
-    """``docs`` through a function of text blocks; ``columns`` are what it adds to ``keep``."""
-    names = [c.split()[0] for c in columns.split(", ")]
+def _measured(docs: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``row`` (the columns ``keep``), ``doc_id`` and ``measures`` of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_blocks(batch.column(len(keep))):
-                rows = batch.slice(texts.first, len(texts)).columns[: len(keep)]
-                yield pa.RecordBatch.from_arrays([*rows, *per_block(texts)], [*keep, *names])
+            for texts in text_blocks(batch.column("text")):
+                rows = batch.slice(texts.first, len(texts))
+                measures = pa.FixedSizeListArray.from_arrays(pa.array(style(texts).ravel()), N_MEASURES).cast(pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([rows.column("row"), rows.column("doc_id"), measures], ["row", "doc_id", "measures"])
+
+    rows = docs.select(F.struct(*keep).alias("row"), "doc_id", "text")
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:2])
+    return rows.mapInArrow(run, f"{kept}, measures array<double>")
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema.fields)
-    return docs.select(*keep, F.col("text").alias("_ranked_text")).mapInArrow(run, f"{schema}, {columns}")
 
+def _sums(learned: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Good and bad documents summed up by strength.
 
-def learn_ranking(docs: DataFrame, labels: DataFrame, learned: str) -> Ranking:
-    """A ranking from ``labels`` (``doc_id``, ``quality`` 1 or 0) where the condition ``learned`` holds.
+    Each sum is a matrix of the products of (1, measures) with itself; it has the
+    number of documents at its corner and their summed measures beside it.
+    """
+    size = N_MEASURES + 1
 
-    The ``SAMPLE_DOCUMENTS`` labels with the smallest hashes are used, the same on every
-    run.  Only their measures reach the driver, never texts.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2 * BINS, size * size), np.int64)
+        for batch in batches:
+            measures = batch.column("measures").flatten().to_numpy().reshape(-1, N_MEASURES)
+            bins = np.clip(np.floor((measures * weights).sum(1) * BINS_PER_UNIT) + BINS // 2, 0, BINS - 1).astype(np.int64)
+            bins += BINS * batch.column("good").to_numpy(zero_copy_only=False)
+            rows = np.rint(np.column_stack((np.ones(len(bins)), measures)) * FRACTION).astype(np.int64)
+            for b in np.unique(bins):
+                part = rows[bins == b]
+                sums[b] += (part.T @ part).ravel()
+        places = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(sums.ravel()[places])], ["place", "value"])
+
+    found = learned.select("good", "measures").mapInArrow(run, "place long, value long")
+    found = found.groupBy("place").agg(F.sum("value").alias("value")).toArrow()  # as many rows as ``sums`` has numbers at most
+    sums = np.zeros(2 * BINS * size * size)
+    sums[found["place"].to_numpy()] = found["value"].to_numpy() / FRACTION**2
+    bad, good = sums.reshape(2, BINS, size, size)
+    return good[good[:, 0, 0] > 0], bad[bad[:, 0, 0] > 0]
+
+
+def _newton_step(good: np.ndarray, bad: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The change of ``weights`` that all pairs of a good and a bad document ask for."""
+    (n, x, xx), (m, y, yy) = ((s[:, 0, 0], s[:, 0, 1:], s[:, 1:, 1:]) for s in (good, bad))
+    ahead = (x @ weights / n)[:, None] - y @ weights / m
+    wrong = 1 / (1 + np.exp(np.clip(ahead, -30, 30)))
+    unsure = wrong * (1 - wrong)
+    pairs = n.sum() * m.sum()
+    slope = ((wrong @ m) @ x - (n @ wrong) @ y) / pairs - PENALTY * weights
+    across = x.T @ unsure @ y
+    bend = np.tensordot(unsure @ m, xx, 1) + np.tensordot(n @ unsure, yy, 1) - across - across.T
+    return np.linalg.solve(bend / pairs + PENALTY * np.eye(len(weights)), slope)
+
+
+def learn(learned: DataFrame) -> Ranking:
+    """Weights by Newton's method; without both labels every document scores the same side of the cut.
+
+    ``learned`` has ``doc_id``, ``good`` and ``measures``.
     """
-    chosen = labels.where("doc_id is not null and quality is not null").where(learned)
-    chosen = chosen.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE_DOCUMENTS)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    per_block = lambda texts: [pa.FixedSizeListArray.from_arrays(pa.array(style(texts).ravel()), N_MEASURES).cast(pa.list_(pa.float64()))]
-    found = _measured(rows, "measures array<double>", per_block, ("doc_id", "quality")).toPandas()
-    found = found.sort_values(["doc_id", "quality"], kind="stable")
-    measures = np.stack(found["measures"]) if len(found) else np.zeros((0, N_MEASURES))
-    return learn(measures, found["quality"].to_numpy() == 1)
+    weights = np.zeros(N_MEASURES)
+    for _ in range(25):
+        good, bad = _sums(learned, weights)
+        if not len(good) or not len(bad):
+            return Ranking(weights, -3.0 if len(good) else 3.0)
+        step = _newton_step(good, bad, weights)
+        weights = weights + step
+        if np.abs(step).max() < 0.01:
+            break
+    # As many documents are below the cut as are bad.
+    below = round(bad[:, 0, 0].sum())
+    ordered = number_without_gaps(learned.select(Ranking(weights, 0.0).strength().alias("strength"), "doc_id"), "strength", "doc_id", name="place")
+    around = ordered.where(F.col("place").isin(below - 1, below)).agg(F.min("strength"), F.max("strength")).first()
+    return Ranking(weights, (around[0] + around[1]) / 2)
+
+
+def learn_ranking(measured: DataFrame, labels: DataFrame, learned: str) -> Ranking:
+    """A ranking from all ``labels`` (``doc_id``, ``quality`` 1 or 0) where the condition ``learned`` holds."""
+    marks = labels.where("doc_id is not null and quality is not null").where(learned)
+    rows = measured.select("doc_id", "measures").join(marks.select("doc_id", (F.col("quality") == 1).alias("good")), "doc_id")
+    return learn(staged(rows, "labelled-style"))
 
 
 def rank_documents(docs: DataFrame, labels: DataFrame, learned: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -132,5 +184,6 @@ def rank_documents(docs: DataFrame, labels: DataFrame, learned: str, keep: tuple
     Scores depend on the whole text and nothing else.  Null and empty texts get the
     score of a text without style; repeated documents get equal scores.
     """
-    ranking = learn_ranking(docs, labels, learned)
-    return _measured(docs, "score double", lambda texts: [pa.array(ranking.scores(style(texts)))], keep)
+    measured = _measured(docs, keep)  # twice, as texts are measured faster than shuffled
+    ranking = learn_ranking(measured, labels, learned)
+    return measured.select("row.*", ranking.score().alias("score"))
