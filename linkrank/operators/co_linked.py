@@ -20,11 +20,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.operators.numbering import number_in_order
+from linkrank.operators.numbering import number_without_gaps
 from linkrank.session import stage
 
 LONG_PAGE = 1_000
 SALTS = 64
+#: Targets on more pages than this are counted in several tasks.
+POPULAR = 10_000
 
 
 def co_linked_pages(edges: DataFrame, top: int = 10, long_page: int = LONG_PAGE) -> DataFrame:
@@ -37,7 +39,7 @@ def co_linked_pages(edges: DataFrame, top: int = 10, long_page: int = LONG_PAGE)
     distinct links are counted through profiles, with the same result.
     """
     edges = stage(edges.select("src", "dst").distinct(), "co-links")
-    targets = number_in_order(edges.groupBy("dst").agg(F.count("*").alias("sources")), "dst")
+    targets = number_without_gaps(edges.groupBy("dst").agg(F.count("*").alias("sources")), "dst")
     lengths = edges.groupBy("src").agg((F.count("*") > long_page).alias("long"))
     links = stage(edges.join(targets, "dst").join(lengths, "src").select("src", "id", "sources", "long"), "co-links")
     if links.where("long").isEmpty():
@@ -53,25 +55,38 @@ def co_linked_pages(edges: DataFrame, top: int = 10, long_page: int = LONG_PAGE)
 
 
 def _pairs(links: DataFrame, *carried: str) -> DataFrame:
-    """``(a, b, shared, sources_a, sources_b)`` with ``a < b``, for targets on the same pages."""
-    columns = ("sources", *carried)
-    a = links.select("src", F.col("id").alias("a"), *[F.col(c).alias(f"{c}_a") for c in columns])
-    b = links.select("src", F.col("id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in columns])
-    constant = [F.max(f"{c}_{side}").alias(f"{c}_{side}") for c in columns for side in "ab"]
-    return a.join(b, "src").where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"), *constant)
+    """``(a, b, shared, both)`` with ``a < b``, for targets on the same pages; ``both`` adds up their ``sources``.
+
+    There are far more pairs than links.  A page sends each of its targets the list of
+    those after it, which takes less room than pairs, and pairs are made where they are
+    counted.  The lists of a target on very many pages are dealt over several tasks.
+    """
+    columns = ("id", "sources", *carried)
+    pages = links.groupBy("src").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("all"))
+    after = pages.select("all", F.posexplode("all").alias("i", "a")).where("i + 1 < size(all)")
+    after = after.select("a", F.expr("slice(all, i + 2, size(all))").alias("rest"))
+    parts = F.when(F.col("a.sources") > POPULAR, SALTS).otherwise(1)
+    after = after.select("*", parts.alias("parts")).select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    own = F.filter("rest", lambda x: F.pmod(x["id"], F.col("parts")) == F.col("part"))
+    after = after.select("a", "part", F.when(F.col("parts") == 1, F.col("rest")).otherwise(own).alias("rest")).where("size(rest) > 0")
+    sent = after.select(
+        F.col("a.id").alias("a"), "part", *[F.col(f"a.{c}").alias(f"{c}_a") for c in columns[1:]],
+        *[F.col(f"rest.{c}").alias(f"{c}_b") for c in columns],
+    ).repartition("a", "part")
+    lists = F.arrays_zip(*[f"{c}_b" for c in columns])
+    made = sent.select("a", "part", *[f"{c}_a" for c in columns[1:]], F.inline(lists)).withColumnRenamed("id_b", "b")
+    constant = [F.max(f"{c}_{side}").alias(f"{c}_{side}") for c in carried for side in "ab"]
+    both = F.max(F.col("sources_a") + F.col("sources_b")).alias("both")
+    return made.groupBy("a", "part", "b").agg(F.count("*").alias("shared"), both, *constant).drop("part")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    sides = F.array(
-        F.struct(F.col("a"), F.col("b"), F.col("sources_a"), F.col("sources_b")),
-        F.struct(F.col("b").alias("a"), F.col("a").alias("b"), F.col("sources_b").alias("sources_a"),
-                 F.col("sources_a").alias("sources_b")),
-    )
-    return pairs.select("shared", F.inline(sides))
+    sides = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return pairs.select("shared", "both", F.inline(sides))
 
 
 def _score() -> Column:
-    return F.col("shared") / (F.col("sources_a") + F.col("sources_b") - F.col("shared"))
+    return F.col("shared") / (F.col("both") - F.col("shared"))
 
 
 def _best(pairs: DataFrame, n: int) -> DataFrame:
@@ -100,8 +115,8 @@ def _best_with_long_pages(links: DataFrame, top: int) -> DataFrame:
     pairs = stage(_pairs(ordinary, "profile"), "co-pairs")
     on_long = "profile_a is not null and profile_b is not null"
     more = pairs.where(on_long).join(common, ["profile_a", "profile_b"], "left")
-    more = more.withColumn("shared", F.col("shared") + F.coalesce("common", F.lit(0))).select("a", "b", "shared", "sources_a", "sources_b")
-    fewer = pairs.where(f"not ({on_long})").select("a", "b", "shared", "sources_a", "sources_b")
+    more = more.withColumn("shared", F.col("shared") + F.coalesce("common", F.lit(0))).select("a", "b", "shared", "both")
+    fewer = pairs.where(f"not ({on_long})").select("a", "b", "shared", "both")
 
     # The best among all that share a long page, as if they shared no ordinary one.
     # A target meets itself there, hence one more.
@@ -118,9 +133,9 @@ def _best_with_long_pages(links: DataFrame, top: int) -> DataFrame:
     asking = members.select("profile", F.col("id").alias("a"), F.col("sources").alias("sources_a"),
                             F.pmod("id", F.lit(SALTS)).cast("int").alias("salt"))
     by_profile = asking.join(offered, ["profile", "salt"]).where("a <> b")
-    by_profile = by_profile.select("shared", "a", "b", "sources_a", "sources_b")
+    by_profile = by_profile.select("shared", "a", "b", (F.col("sources_a") + F.col("sources_b")).alias("both"))
 
     # A pair can come from both sides; its true count is the larger one.
     twice = _best(_both_ways(more.union(fewer)).unionByName(by_profile), 2 * top)
-    once = twice.groupBy("a", "b", "sources_a", "sources_b").agg(F.max("shared").alias("shared"))
+    once = twice.groupBy("a", "b", "both").agg(F.max("shared").alias("shared"))
     return _best(once, top)

@@ -1,10 +1,12 @@
 """See-also pages against a comparison of all pairs of targets."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
 
+from linkrank.operators import co_linked
 from linkrank.operators.co_linked import co_linked_pages
 
 
@@ -44,3 +46,19 @@ def test_equals_all_pairs(spark, seed, long_page):
 
 def test_no_edges(spark):
     assert co_linked_pages(spark.createDataFrame([], "src string, dst string")).count() == 0
+
+
+def test_popular_targets_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(co_linked, "POPULAR", 5)
+    edges = graph(4)
+    for long_page in (1000, 12):
+        got = sorted(tuple(r) for r in co_linked_pages(spark.createDataFrame(edges, "src string, dst string"), 10, long_page).collect())
+        assert got == all_pairs(edges, 10)
+
+
+def test_pairs_are_made_where_they_are_counted(spark, capsys):
+    links = spark.createDataFrame([("s", 1, 1), ("s", 2, 1), ("s", 3, 1)], "src string, id long, sources long")
+    pairs = co_linked._pairs(links)
+    pairs.explain()
+    assert not re.search(r"hashpartitioning\(a#\w+, b#", capsys.readouterr().out)
+    assert sorted(tuple(r) for r in pairs.select("a", "b", "shared", "both").collect()) == [(1, 2, 1, 2), (1, 3, 1, 2), (2, 3, 1, 2)]
