@@ -25,9 +25,13 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.staging import staged
 from linkrank.llm.words import Alphabet, find_words, mix, text_blocks
-from linkrank.session import scratch_path, shuffle_partitions
+from linkrank.session import scratch_path, session_setting, shuffle_partitions
 
 PACKED_BYTES = 4 << 20
+#: Words are found in so many bytes of a block at a time: that takes about thirty times their memory.
+PART_BYTES = 1 << 18
+#: A task gets blocks in batches of about so many bytes, not all of its blocks at once.
+BATCH_BYTES = 2 * PACKED_BYTES
 #: A list adds up the tokens and pairs of so many blocks' worth of text at most; a task holds a whole list.
 BLOCKS_PER_LIST = 4
 TOKENS = Alphabet(fold=True)
@@ -60,7 +64,7 @@ class Tokens:
 
     def __init__(self, texts: pa.Array, learned: np.ndarray):
         hashes, counts = [], []
-        for part in text_blocks(texts):
+        for part in text_blocks(texts, PART_BYTES):
             words = find_words(part, TOKENS)
             hashes.append(words.hashes)
             counts.append(words.counts)
@@ -72,9 +76,10 @@ class Tokens:
         self.rows = np.repeat(np.arange(len(self.counts)), self.counts)
         self.learned = learned[self.rows]
         # Tokens have odd keys, pairs even ones.
-        alone, pairs = token | np.uint64(1), mix(before * _ODD + mix(token)) & ~np.uint64(1)
         self.before = before | np.uint64(1)
-        self.keys, self.at = np.unique(np.concatenate((alone, pairs)), return_inverse=True)
+        both = np.concatenate((token | np.uint64(1), mix(before * _ODD + mix(token)) & ~np.uint64(1)))
+        del hashes, token, before
+        self.keys, self.at = np.unique(both, return_inverse=True)
 
     def asked(self) -> np.ndarray:
         """How often the block's own learned texts have each key."""
@@ -147,12 +152,15 @@ def score_documents(docs: DataFrame, learned: str, keep: tuple[str, ...] = ("doc
     lists = list_count(texts.select("block").count())
     shift = np.uint64(64 - lists.bit_length() + 1)
 
+    def by_list(keys: np.ndarray) -> list[tuple[int, int, int]]:
+        """The lists that a block's keys belong to, each with its first and last key."""
+        cuts = np.searchsorted(keys >> shift, np.arange(lists + 1).astype(np.uint64))
+        return [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, tokens in _blocks_of(batch):
-                counts = tokens.asked()
-                cuts = np.searchsorted(tokens.keys >> shift, np.arange(lists + 1).astype(np.uint64))
-                both = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
+                counts, both = tokens.asked(), by_list(tokens.keys)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k for k, _, _ in both], pa.int32()), pa.array([batch.column("block")[i].as_py()] * len(both), pa.int64()),
                      pa.array([tokens.keys[a:b].tobytes() for _, a, b in both], pa.binary()),
@@ -166,7 +174,8 @@ def score_documents(docs: DataFrame, learned: str, keep: tuple[str, ...] = ("doc
         known, at = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(at, counts, len(known))
         alone = totals[(known & np.uint64(1)) == 1]
-        out = np.split(totals[at].astype(np.uint64), np.cumsum([len(k) for k in keys])[:-1])
+        width = np.uint32 if totals.max() < 1 << 32 else np.uint64
+        out = np.split(totals.astype(width)[at], np.cumsum([len(k) for k in keys])[:-1])
         first = np.arange(len(keys)) == 0
         return pa.table({
             "block": table["block"], "list": table["list"], "totals": pa.array([x.tobytes() for x in out], pa.binary()),
@@ -174,17 +183,19 @@ def score_documents(docs: DataFrame, learned: str, keep: tuple[str, ...] = ("doc
         })
 
     asked = texts.select("block", "learned", "text").mapInArrow(ask, "list int, block long, keys binary, counts binary")
-    answers = bucketed(
-        asked.groupBy("list").applyInArrow(answer, "block long, list int, totals binary, tokens long, different long"), "answers"
-    )
+    answered = asked.groupBy("list").applyInArrow(answer, "block long, list int, totals binary, tokens long, different long")
+    small_batches = lambda: session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    with small_batches():
+        answers = bucketed(answered, "answers")
     total, known = (int(x or 0) for x in answers.agg(F.sum("tokens"), F.sum("different")).first())
     own = answers.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("list", "totals"))).alias("answers"))
     joined = texts.hint("merge").join(own, "block").withColumn("totals", F.transform("answers", lambda x: x["totals"])).drop("answers")
 
     def counted(batch: pa.RecordBatch) -> Iterator[tuple[int, Tokens, tuple[np.ndarray, np.ndarray, np.ndarray]]]:
         for i, tokens in _blocks_of(batch):
-            totals = np.frombuffer(b"".join(batch.column("totals")[i].as_py()), np.uint64).astype(np.float64)
-            yield i, tokens, tokens.answered(totals)
+            packed = zip(batch.column("totals")[i].as_py(), by_list(tokens.keys), strict=True)
+            totals = [np.frombuffer(x, f"u{len(x) // (b - a)}").astype(np.float64) for x, (_, a, b) in packed]
+            yield i, tokens, tokens.answered(np.concatenate(totals))
 
     def bin_deleted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,7 +206,9 @@ def score_documents(docs: DataFrame, learned: str, keep: tuple[str, ...] = ("doc
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["bin", "n"])
 
     binned = joined.select("learned", "text", "totals").mapInArrow(bin_deleted, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
-    bins = np.array([(r.bin // BINS**2, r.bin // BINS % BINS, r.bin % BINS, r.n) for r in binned.collect()], np.int64).reshape(-1, 4)
+    with small_batches():
+        found = binned.collect()
+    bins = np.array([(r.bin // BINS**2, r.bin // BINS % BINS, r.bin % BINS, r.n) for r in found], np.int64).reshape(-1, 4)
     weights = learn_weights(bins, known)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +226,8 @@ def score_documents(docs: DataFrame, learned: str, keep: tuple[str, ...] = ("doc
                 )
 
     columns = f"row {row}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    scored = staged(joined.select("row", "learned", "text", "totals").mapInArrow(score, columns), "lm-scores")
+    with small_batches():
+        scored = staged(joined.select("row", "learned", "text", "totals").mapInArrow(score, columns), "lm-scores")
     for what in ("texts", "answers"):  # forgets the names; the files stay, like those of a checkpoint
         spark.sql(f"DROP TABLE {name}_{what}")
     return scored.select("row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")

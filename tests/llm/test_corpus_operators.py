@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,3 +168,20 @@ def test_main_text_of_an_unseen_layout():
     p = model.probabilities([H.vectors(blocks)])[0]
     assert [b.text for b, x in zip(blocks, p, strict=True) if x >= 0.5] == ["New", "Text of it"]
     assert H.blocks_of(None) == [] and [b.text for b in H.blocks_of("a < b <p")] == ["a < b <p"]
+
+
+def test_a_block_of_texts_takes_little_memory():
+    """Two tasks and Spark itself share an executor, so a block may take 25 times its bytes at most."""
+    numbers = np.random.default_rng(5).zipf(1.2, 700_000) % 200_000
+    words = np.char.add("w", numbers.astype(str))
+    texts = pa.array([" ".join(words[k : k + 500]) for k in range(0, len(words), 500)])
+    size = sum(map(len, texts.to_pylist()))
+    assert 0.7 * interpolated_lm.PACKED_BYTES < size < interpolated_lm.PACKED_BYTES
+    tracemalloc.start()
+    try:
+        tokens = interpolated_lm.Tokens(texts, np.ones(len(texts), bool))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert tokens.counts.sum() == len(words) + len(texts)
+    assert peak < 25 * interpolated_lm.PACKED_BYTES, peak
