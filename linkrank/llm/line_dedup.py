@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.slots import SlotSet, byte_table
+from linkrank.llm.slots import SlotSet, number_table
 from linkrank.llm.staging import staged
 
 SIMILARITY = 0.8
@@ -59,21 +59,21 @@ def _slot(h: Column) -> Column:
     return F.pmod(h, F.lit(SLOTS)).cast("int")
 
 
-def word_frequencies(docs: DataFrame) -> bytes:
+def word_frequencies(docs: DataFrame) -> np.ndarray:
     """For each slot of word hashes, how common its words are in all texts: twice the logarithm of their count."""
     words = docs.select(F.explode(_words("text")).alias("word")).where("word <> ''")
     counted = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count().toArrow()  # SLOTS rows at most
-    levels = np.zeros(SLOTS, np.uint8)
+    levels = np.zeros(SLOTS, np.int8)
     levels[counted["slot"].to_numpy()] = np.minimum(63, 2 * np.log2(counted["count"].to_numpy()))
-    return levels.tobytes()
+    return levels
 
 
 def _by_rarity(hashes: Column, table: Column) -> Column:
     """Hashes in order of their words' frequency, which takes their top bits; ``table`` has the frequencies."""
 
     def leveled(h: Column) -> Column:
-        level = F.ascii(F.substr(table, _slot(h) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), _LEVEL_BITS) + F.shiftrightunsigned(h, 64 - _LEVEL_BITS)
+        level = F.coalesce(F.get(table, _slot(h)).cast("long"), F.lit(0).cast("long"))  # arrays that can't hold nulls sort faster
+        return F.shiftleft(level, _LEVEL_BITS) + F.shiftrightunsigned(h, 64 - _LEVEL_BITS)
 
     return F.sort_array(F.transform(hashes, leveled))
 
@@ -126,7 +126,7 @@ def _at() -> Column:
 def _distinct_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """Each line with a word once: hash, first place, number of different words, signature and prefix."""
     filled = _lines(docs).where(F.col("line").rlike(r"[^ \t\x0B\f\r]"))  # a test of the words would find them twice
-    filled = filled.select("*", byte_table(word_frequencies(docs)).alias("frequencies"))
+    filled = filled.select("*", number_table(word_frequencies(docs)).alias("frequencies"))
     words = _by_rarity(_word_hashes("line"), F.col("frequencies"))
     lines = filled.select(_at().alias("at"), F.xxhash64("line").alias("line"), words.alias("words"))
     n = F.size("words")

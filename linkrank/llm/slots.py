@@ -9,6 +9,7 @@ slots, more rows reach the join, and the result stays the same.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,12 @@ def byte_table(table: bytes) -> Column:
     return SparkSession.active().createDataFrame([(bytearray(table),)], "bytes binary").scalar()
 
 
+def number_table(numbers: np.ndarray) -> Column:
+    """Like ``byte_table``, as an array: quicker where single numbers are looked up for every word."""
+    table = pa.table({"numbers": pa.array([numbers], pa.list_(pa.int8()))})
+    return SparkSession.active().createDataFrame(table).scalar()
+
+
 def slot(key: Column, slots: int = SLOTS) -> Column:
     return F.pmod(key, F.lit(slots)).cast("int")
 

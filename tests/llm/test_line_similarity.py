@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.llm import line_dedup
+from linkrank.llm.slots import number_table
 
 
 @pytest.mark.parametrize("common_level", [0, 6, 20])
@@ -38,3 +40,12 @@ def test_removes_what_comparing_all_pairs_removes(spark, monkeypatch, common_lev
     assert (expected[63], expected[64], expected[65]) == ("Yes.\n\nno no no", "\n一行没有空格的文字", "Yes")
     assert (expected[66], expected[67]) == ("a b c d\nb a\nx y z", "z y")
     assert {r.doc_id: r.text for r in got.collect()} == expected
+
+
+def test_words_are_ordered_by_rarity_in_arrays_without_nulls(spark):
+    """Spark sorts numbers several times as fast where an array can't hold nulls."""
+    docs = spark.createDataFrame([(1, "often often often often once")], "doc_id long, text string")
+    counted = docs.select("text", number_table(line_dedup.word_frequencies(docs)).alias("frequencies"))
+    ordered = counted.select(line_dedup._by_rarity(F.transform(F.split("text", " "), lambda w: F.xxhash64(w)), F.col("frequencies")).alias("words"))
+    assert not ordered.schema["words"].dataType.containsNull
+    assert [w >> 57 for w in ordered.first().words] == [0, 4, 4, 4, 4]
