@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.slots import SlotSet, number_table
 from linkrank.llm.staging import staged
+from linkrank.session import session_setting
 
 SIMILARITY = 0.8
 #: Words are counted in so many hashed slots, for their order only: a rare word that shares a slot counts as less rare.
@@ -62,7 +63,9 @@ def _slot(h: Column) -> Column:
 def word_frequencies(docs: DataFrame) -> np.ndarray:
     """For each slot of word hashes, how common its words are in all texts: twice the logarithm of their count."""
     words = docs.select(F.explode(_words("text")).alias("word")).where("word <> ''")
-    counted = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count().toArrow()  # SLOTS rows at most
+    # Spark's fast table for counts has 2^16 places unless told otherwise; with more slots most words miss it.
+    with session_setting(docs.sparkSession, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20"):
+        counted = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).count().toArrow()  # SLOTS rows at most
     levels = np.zeros(SLOTS, np.int8)
     levels[counted["slot"].to_numpy()] = np.minimum(63, 2 * np.log2(counted["count"].to_numpy()))
     return levels
