@@ -30,7 +30,7 @@ from linkrank.session import session_setting
 
 SIMILARITY = 0.8
 #: Words are counted in so many hashed slots, for their order only: a rare word that shares a slot counts as less rare.
-SLOTS = 1 << 18
+SLOTS = 1 << 20
 #: Words that occur about a thousand times or more are common; levels are twice the logarithm of the count.
 COMMON_LEVEL = 20
 _LEVEL_BITS = 57
@@ -39,7 +39,7 @@ _LEVEL_BITS = 57
 RARE_SPACES = "\t\v\f\r"
 
 
-def _words(text: str) -> Column:
+def _words(text: str, one_line: bool = False) -> Column:
     """The words of a text, with an empty one between neighbouring spaces.
 
     Splitting at one character is several times as fast as at a pattern, and most
@@ -48,16 +48,17 @@ def _words(text: str) -> Column:
     odd = F.contains(F.col(text), F.lit(RARE_SPACES[0]))
     for space in RARE_SPACES[1:]:
         odd = odd | F.contains(F.col(text), F.lit(space))
-    return F.when(odd, F.split(text, r"[ \t\n\x0B\f\r]")).otherwise(F.split(F.replace(F.col(text), F.lit("\n"), F.lit(" ")), " "))
+    spaced = F.col(text) if one_line else F.replace(F.col(text), F.lit("\n"), F.lit(" "))
+    return F.when(odd, F.split(text, r"[ \t\n\x0B\f\r]")).otherwise(F.split(spaced, " "))
 
 
 def _word_hashes(line: str) -> Column:
-    """The different words of a line, as hashes."""
-    return F.array_distinct(F.transform(F.array_remove(_words(line), ""), lambda w: F.xxhash64(w)))
+    """The words of a line, as hashes."""
+    return F.transform(F.array_remove(_words(line, one_line=True), ""), lambda w: F.xxhash64(w))
 
 
 def _slot(h: Column) -> Column:
-    return F.pmod(h, F.lit(SLOTS)).cast("int")
+    return h.bitwiseAND(SLOTS - 1).cast("int")
 
 
 def word_frequencies(docs: DataFrame) -> np.ndarray:
@@ -99,10 +100,14 @@ def _short(word: Column) -> Column:
     return F.when(level == 0, 0).when(level >= COMMON_LEVEL, -h).otherwise(h)
 
 
+def _bit(h: Column) -> Column:
+    """The bit of 64 that a word falls on."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
+
+
 def _signature(hashes: Column) -> Column:
     """64 bits, each the parity of the words that fall on it."""
-    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
-    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(_bit(h)))
 
 
 def _needed(na: Column, nb: Column, similarity: float) -> Column:
@@ -116,7 +121,8 @@ def _may_match(similarity: float, a: str = "a", b: str = "b") -> Column:
     needed = _needed(na, nb, similarity)
     differing = F.bit_count(sa.bitwiseXOR(sb))
     return (
-        (F.least(na, nb) >= F.greatest(na, nb) * similarity - 1e-9)
+        (differing <= (na + nb) * ((1 - similarity) / (1 + similarity)) + 1e-6)  # quick, and leaves few pairs for the rest
+        & (F.least(na, nb) >= F.greatest(na, nb) * similarity - 1e-9)
         & (F.least(na - pa, nb - pb) >= needed) & (differing <= na + nb - 2 * needed)
     )
 
@@ -130,7 +136,7 @@ def _distinct_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """Each line with a word once: hash, first place, number of different words, signature and prefix."""
     filled = _lines(docs).where(F.col("line").rlike(r"[^ \t\x0B\f\r]"))  # a test of the words would find them twice
     filled = filled.select("*", number_table(word_frequencies(docs)).alias("frequencies"))
-    words = _by_rarity(_word_hashes("line"), F.col("frequencies"))
+    words = F.array_distinct(_by_rarity(_word_hashes("line"), F.col("frequencies")))  # Spark compiles only the outermost calls
     lines = filled.select(_at().alias("at"), F.xxhash64("line").alias("line"), words.alias("words"))
     n = F.size("words")
     prefix = F.transform(F.slice("words", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1), _short)
@@ -151,13 +157,13 @@ def _later_lines(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, similar
     place = lambda at: F.xxhash64(F.col(f"{at}.doc_id"), F.col(f"{at}.place"))
     wanted = SlotSet(ends.select(place("at").alias("place")), 1 << 22)  # most lines are in no pair, and stay where they are
     texts = _lines(docs).select(_at().alias("found_at"), "line").where(wanted.may_have(place("found_at")))
-    texts = texts.select(F.xxhash64("line").alias("line"), _word_hashes("line").alias("words"))
-    quarter = lambda k: _signature(F.filter("words", lambda h: F.shiftright(h, 6).bitwiseAND(3) == k)).alias(f"q{k}")
-    sets = texts.join(ends, "line").dropDuplicates(["line"]).select("*", F.size("words").alias("n"), *map(quarter, range(4)))
-    sets = staged(sets, "line-words")
+    texts = texts.select(F.xxhash64("line").alias("line"), F.array_distinct(_word_hashes("line")).alias("words"))
+    sets = staged(texts.join(ends, "line").dropDuplicates(["line"]), "line-words")
 
     # Signatures of 256 bits leave hardly a pair that doesn't match.
-    short = sets.drop("words")
+    words = sets.select("line", "at", F.size("words").alias("n"), F.explode("words").alias("h"))
+    quarter = lambda k: F.bit_xor(F.when(F.shiftright("h", 6).bitwiseAND(3) == k, _bit(F.col("h"))).otherwise(0)).alias(f"q{k}")
+    short = staged(words.groupBy("line", "at", "n").agg(*map(quarter, range(4))), "line-signatures")
     both = pairs.join(short.select(F.struct("*").alias("a")), F.col("line") == F.col("a.line"))
     both = both.join(short.select(F.struct("*").alias("b")), F.col("other") == F.col("b.line"))
     differing = sum(F.bit_count(F.col(f"a.q{k}").bitwiseXOR(F.col(f"b.q{k}"))) for k in range(4))
@@ -188,7 +194,7 @@ def find_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     entries = distinct.select("at", "line", "n", "signature", F.posexplode("prefix").alias("p", "word"))
 
     rare = entries.where("word > 0").drop("at")
-    pairs = rare.alias("a").join(rare.alias("b"), "word").where((F.col("a.line") < F.col("b.line")) & _may_match(similarity))
+    pairs = rare.alias("a").join(rare.alias("b"), "word").where(_may_match(similarity) & (F.col("a.line") < F.col("b.line")))
     pairs = pairs.select("a.line", F.col("b.line").alias("other"))
 
     common = staged(entries.where("word < 0"), "common-words")

@@ -49,3 +49,14 @@ def test_words_are_ordered_by_rarity_in_arrays_without_nulls(spark):
     ordered = counted.select(line_dedup._by_rarity(F.transform(F.split("text", " "), lambda w: F.xxhash64(w)), F.col("frequencies")).alias("words"))
     assert not ordered.schema["words"].dataType.containsNull
     assert [w >> 57 for w in ordered.first().words] == [0, 4, 4, 4, 4]
+
+
+def test_a_rare_word_is_told_from_a_frequent_one_in_a_large_vocabulary(spark):
+    """Their hashes differ above the lowest 18 bits only; taken for one word, both would look frequent."""
+    numbered = spark.range(3000).select(F.concat(F.lit("w"), "id").alias("word"), F.xxhash64(F.concat(F.lit("w"), "id")).alias("h"))
+    by_slot = {}
+    for word, h in numbered.collect():
+        by_slot.setdefault(h % (1 << 18), []).append((word, h))
+    (often, _), (once, h) = next(two for two in by_slot.values() if len(two) == 2 and (two[0][1] - two[1][1]) % (1 << 20))
+    levels = line_dedup.word_frequencies(spark.createDataFrame([(1, f"{often} " * 50 + once)], "doc_id long, text string"))
+    assert levels[h % line_dedup.SLOTS] == 0
