@@ -319,8 +319,10 @@ def current_page_edges(spark: SparkSession, tables: str, location: str | None =
     order = P.dump_file_order("dump_file")
     snapshot = stage(P.latest_revisions(raw.where(order == 0)), "snapshot-pages")
     edges0 = P.page_edges(snapshot, keep=("page_id",))
-    after = stage(P.upsert_pages(snapshot, raw.where(order > 0)), "merged-pages")
-    merged = P.merge_page_edges(edges0, P.changed_pages(snapshot, after))
+    after = P.upsert_pages(snapshot, raw.where(order > 0))
+    # Both halves of the merge read the changed pages; few pages change, so only those are written.
+    changed = stage(P.changed_pages(snapshot, after), "changed-pages")
+    merged = P.merge_page_edges(edges0, changed)
     path = location or scratch_path(spark, "current-edges")
     merged.select("page_id", "src", "dst").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -8,6 +8,7 @@ from linkrank.functions.records import parse_edges
 from linkrank.operators import edges as E
 from linkrank.operators import pagerank as G
 from linkrank.operators import pages as P
+from linkrank.plans import queries as Q
 from tests.rowcompare import assert_same_rows
 
 
@@ -123,3 +124,29 @@ def test_daily_edge_merges_equal_the_edges_of_the_current_pages(spark, data_root
         pages = after.cache()
     expected = P.page_edges(P.latest_revisions(raw), keep=("page_id",))
     assert_same_rows(edges.select("page_id", "src", "dst").collect(), expected.select("page_id", "src", "dst").collect())
+
+
+def test_current_page_edges_write_only_the_pages_that_changed(spark, scratch, monkeypatch):
+    full, daily = "wiki.xml", "wiki-20240102.xml"
+    rows = [
+        (full, 1, "A", (10, "[[x]] [[x]]")), (full, 2, "B", (20, "[[z]] [[z]]")), (full, 2, "B", (20, "[[z]] [[z]]")),
+        (full, 3, "C", (30, None)), (full, 4, "D", (40, "[[gone]]")),
+        (daily, 1, "A2", (11, "[[w]]")), (daily, 2, "B", (19, "[[late]]")), (daily, 4, "D", (41, None)), (daily, 5, "E", (50, "[[new|label]]")),
+    ]
+    pages = spark.createDataFrame(
+        [(f, i, t, 0, None, (r, None, (text,))) for f, i, t, (r, text) in rows],
+        "dump_file string, page_id long, title string, ns int, redirect string, "
+        "revision struct<id: long, timestamp: timestamp, text: struct<_VALUE: string>>",
+    )
+    pages.write.parquet(f"{scratch}/dump_pages.parquet")
+    written = {}
+
+    def recorded(df, purpose, stage=Q.stage):
+        written[purpose] = stage(df, purpose)
+        return written[purpose]
+
+    monkeypatch.setattr(Q, "stage", recorded)
+    edges = Q.current_page_edges(spark, scratch)
+    assert sorted(tuple(r) for r in edges.collect()) == [(1, "A2", "w"), (2, "B", "z"), (2, "B", "z"), (5, "E", "new")]
+    ids = [sorted(r.page_id for r in table.select("page_id").collect()) for table in written.values()]
+    assert ids == [[1, 2, 3, 4], [1, 4, 5]]
