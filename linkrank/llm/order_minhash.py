Near duplicates: rule out pairs by their outlines before reading texts

Symptom: op3_order_minhash shuffles more than in proportion to its input: 108 MB at 0.10 GB and 828 MB at 0.51 GB, a power of 1.27.
Evidence: Most of it was text sent to compare candidate pairs. Of 128,697 pairs at 0.51 GB only 18,475 matched, and aligning them was the slowest stage.
Fix: The first candidates are tested by outline too, as later ones already were. An outline never rules out a match, so only texts of pairs that can match are read. Outlines are gathered once for both tests.
Effect: at 0.6 GB of input CPU 523 -> 447 s, shuffle 0.67 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.65 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 2837 -> 1998 s, shuffle 15.17 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 26.49 -> 26.31 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 229 -> 187 MB; with hot keys, at 0.6 GB of input CPU 680 -> 590 s, shuffle 0.77 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.89 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 137 -> 106 MB.

@@ -11,10 +11,11 @@ Texts with an equal sketch are candidates.  First each text is compared with the
 hub of its group, the text whose sketches are the most common, and with the texts
 before it when the group is sorted by its other sketches.  That joins most copies
 without comparing all pairs of a large group.  Then every pair with an equal sketch
-that is still in different classes is checked by outlines: an outline has a text's
-number of shingles and the parity of the shingles that fall on each of its bits, so
-two outlines differ in no more bits than their texts differ in shingles.  Pairs whose
-outlines leave room for a match are compared too, so no candidate is passed over.
+that is still in different classes is a candidate too, so none is passed over.
+
+Most candidates don't match, and outlines rule them out before their texts are read: an
+outline has a text's number of shingles and the parity of the shingles that fall on each
+of its bits, so two outlines differ in no more bits than their texts differ in shingles.
 
 A banded alignment confirms a pair: the longest run of shingles in the same order
 in both texts, none moved further than the band, has to hold ``SIMILARITY`` of the
@@ -97,12 +98,13 @@ def outlines(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def may_match(one: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether texts can have enough shingles in common, by their outlines."""
-    both = (one[0] + others[:, 0]).astype(np.int64)
+    """Whether texts can have enough shingles in common, by their outlines; ``one`` is one for all or one for each."""
+    one = np.broadcast_to(one, others.shape)
+    both = (one[:, 0] + others[:, 0]).astype(np.int64)
     room = both - 2 * np.ceil(both * (similarity / (1 + similarity)) - 1e-9).astype(np.int64)
-    out = np.abs(others[:, 0].astype(np.int64) - int(one[0])) <= room
+    out = np.abs(others[:, 0].astype(np.int64) - one[:, 0].astype(np.int64)) <= room
     at = np.flatnonzero(out)
-    out[at] = np.bitwise_count(others[at, 1:] ^ one[1:]).sum(1, dtype=np.int64) <= room[at]
+    out[at] = np.bitwise_count(others[at, 1:] ^ one[at, 1:]).sum(1, dtype=np.int64) <= room[at]
     return out
 
 
@@ -194,12 +196,32 @@ def first_pairs(shared: DataFrame) -> DataFrame:
     )
 
 
+def _outlines_of(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 1 + OUTLINE)
+
+
+def possible_pairs(pairs: DataFrame, outlined: DataFrame, similarity: float) -> DataFrame:
+    """The pairs that can match by their outlines; ``outlined`` has each ``text_key`` once."""
+    both = (
+        pairs.join(outlined.select(F.col("text_key").alias("a"), F.col("outline").alias("outline_a")), "a")
+        .join(outlined.select(F.col("text_key").alias("b"), F.col("outline").alias("outline_b")), "b")
+        .select("a", "b", "outline_a", "outline_b")
+    )
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            match = may_match(_outlines_of(batch.column("outline_a")), _outlines_of(batch.column("outline_b")), similarity)
+            yield batch.select(["a", "b"]).filter(pa.array(match))
+
+    return both.mapInArrow(possible, "a long, b long")
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Numbers and outlines of the rows of each group; rows come in order of groups."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
         numbers = np.stack([batch.column(c).to_numpy() for c in ("group", "text_key", "component", "side")], 1)
-        found = np.frombuffer(b"".join(batch.column("outline").to_pylist()), np.uint64).reshape(-1, 1 + OUTLINE)
+        found = _outlines_of(batch.column("outline"))
         cuts = np.flatnonzero(numbers[1:, 0] != numbers[:-1, 0]) + 1
         for i, j in pairwise([0, *cuts.tolist(), len(numbers)]):
             if held and i < j and held[0][0][0, 0] != numbers[i, 0]:
@@ -218,7 +240,7 @@ def remaining_pairs(shared: DataFrame, classes: DataFrame, outlined: DataFrame,
     )
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     placed = staged(placed.join(mixed.select("bucket"), "bucket"), "mixed-buckets")
-    wanted = outlined.join(placed.select("text_key").distinct(), "text_key").groupBy("text_key").agg(F.any_value("outline").alias("outline"))
+    wanted = outlined.join(placed.select("text_key").distinct(), "text_key")
     parts = F.ceil(F.col("size") / PART).cast("int")
     dealt = (
         placed.withColumn("own", F.pmod(F.xxhash64("text_key"), parts).cast("int"))
@@ -282,9 +304,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     )
     signed = staged(signed, "signatures")
     shared = shared_sketches(signed.groupBy("text_key").agg(F.any_value("sketches").alias("sketches")))
-    links = staged(aligned_pairs(staged(first_pairs(shared), "candidates"), signed, docs, similarity), "aligned")
+    # Copies word for word have one outline.
+    outlined = signed.select("text_key", "outline").join(shared.select("text_key").distinct(), "text_key", "left_semi")
+    outlined = staged(outlined.dropDuplicates(["text_key"]), "outlines")
+    likely = staged(possible_pairs(first_pairs(shared), outlined, similarity), "candidates")
+    links = staged(aligned_pairs(likely, signed, docs, similarity), "aligned")
     classes = connected_components(links)
-    rest = staged(remaining_pairs(shared, classes, signed.select("text_key", "outline"), similarity), "candidates")
+    rest = staged(remaining_pairs(shared, classes, outlined, similarity), "candidates")
     if rest.limit(1).count():
         classes = connected_components(links.union(aligned_pairs(rest, signed, docs, similarity)))
     members = signed.select("row", "text_key").join(classes, F.col("text_key") == F.col("node"), "left").select(

@@ -69,6 +69,19 @@ def test_near_duplicates(docs):
     assert len(left) == len(set(left)) and not {20, 21} & set(left) and {1, 2, 30, 31, 32} <= set(left)
 
 
+def test_outlines_rule_out_pairs_before_their_texts_are_read(spark):
+    # Texts made up for the test: 0 and 1 differ in one word, 2 shares only the first half of 0.
+    base = [f"w{i}" for i in range(100)]
+    texts = [base, [*base[:50], "other", *base[51:]], [*base[:50], *(f"x{i}" for i in range(50))]]
+    column = pa.record_batch({"row": pa.array(range(3)), "text": pa.array([" ".join(t) for t in texts])})
+    signed = pa.Table.from_batches(order_minhash._signatures([column]))
+    keys = signed["text_key"].to_pylist()
+    pairs = spark.createDataFrame([(keys[0], keys[1]), (keys[0], keys[2]), (keys[1], keys[2])], "a long, b long")
+    outlined = spark.createDataFrame(signed.select(["text_key", "outline"]))
+    left = order_minhash.possible_pairs(pairs, outlined, 0.8).collect()
+    assert [tuple(r) for r in left] == [(keys[0], keys[1])]
+
+
 def test_near_duplicates_inside_a_family_of_similar_texts(spark, monkeypatch):
     # Made-up forms: 220 words are the same in all, at places of their own 30 differ.
     monkeypatch.setattr(order_minhash, "PART", 200)
